@@ -25,6 +25,18 @@ DATE_FORMATS = [
     "MMM d, yyyy",
 ]
 
+# A text can only fit a format of its own shape, so each format is tried only
+# on texts of that shape.  The check is a cheap compiled pattern; a failed
+# datetime parse costs far more, since the parser signals it with an exception.
+_SHAPES = {
+    "yyyy-M-d": r"^[0-9]+-[0-9]+-[0-9]+$",
+    "M/d/yyyy": r"^[0-9]+/[0-9]+/[0-9]+$",
+    "d/M/yyyy": r"^[0-9]+/[0-9]+/[0-9]+$",
+    "d-MMM-yyyy": r"^[0-9]+-\p{L}+-[0-9]+$",
+    "MMMM d, yyyy": r"^\p{L}+ [0-9]+, [0-9]+$",
+    "MMM d, yyyy": r"^\p{L}+ [0-9]+, [0-9]+$",
+}
+
 # An ISO date followed by a time of day, as some packages export postings.
 _DATE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
@@ -33,7 +45,12 @@ def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
     """Trimmed text read as a date with the first fitting format, else NULL."""
     s = strip(F.col(c) if isinstance(c, str) else c)
     fmts = formats or DATE_FORMATS
-    return F.coalesce(*[F.try_to_date(s, fmt) for fmt in fmts])
+    tries = []
+    for fmt in fmts:
+        attempt = F.try_to_date(s, fmt)
+        shape = _SHAPES.get(fmt)
+        tries.append(F.when(s.rlike(shape), attempt) if shape else attempt)
+    return F.coalesce(*tries)
 
 
 def parse_date_time(c: Column | str, formats: list[str] | None = None) -> Column:

@@ -1,8 +1,7 @@
 """Text cleaning expressions: missing-value tokens, trimming and title case.
 
 All functions build native Spark column expressions, so they run inside
-whole-stage code generation (title case falls back to interpreted JVM code for
-its higher-order ``transform``, still without any Python in the task).
+whole-stage code generation, without any Python in the task.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ WHITESPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Runs of cased letters (upper, lower, title case) or of anything else.
-_CASED_RUNS = r"[\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+"
+# One character that is not a cased letter (upper, lower or title case).
+_NOT_CASED = r"([^\p{Lu}\p{Ll}\p{Lt}])"
 
 
 def _col(c: Column | str) -> Column:
@@ -61,18 +60,19 @@ def blank_to_null(c: Column | str) -> Column:
 
 def title_case(c: Column | str) -> Column:
     """Title case: a cased letter at the start or after a non-cased character is
-    upper-cased, every other cased letter lower-cased.
-
-    Unlike ``initcap`` (which only looks at spaces) this capitalises after
-    apostrophes, hyphens, digits and symbols: ``o'brien-SMITH 3m`` becomes
-    ``O'Brien-Smith 3M``.  Inner white space is kept.
+    title-cased, every other cased letter lower-cased.
+
+    Unlike plain ``initcap`` (which starts words only after spaces) this
+    capitalises after apostrophes, hyphens, digits and symbols:
+    ``o'brien-SMITH 3m`` becomes ``O'Brien-Smith 3M``.  A space is inserted
+    after every non-cased character, so each such character ends a "word" for
+    ``initcap``; then exactly those inserted spaces are removed again (every
+    non-cased character is followed by its own inserted space, so the pairs
+    never overlap).  Inner white space is kept.  All three steps are native,
+    code-generated expressions.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_CASED_RUNS), 0)
-    cased = F.transform(
-        runs,
-        lambda run: F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substring(run, 2, 1 << 30))),
-    )
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    spaced = F.regexp_replace(_col(c), _NOT_CASED, "$1 ")
+    return F.regexp_replace(F.initcap(spaced), _NOT_CASED + " ", "$1")
 
 
 def clean_title(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ quarantine) write them under the output root of
 :mod:`ledgerline.sources.workspace` and return what they stored.
 
 Receivables are aged at the reporting date: the session setting
-``ledgerline.as_of`` (ISO date) or, by default, 2026-01-01, the first day
+``spark.ledgerline.asOf`` (ISO date) or, by default, 2026-01-01, the first day
 after the 2025 books close.
 """
 
@@ -49,7 +49,7 @@ from ledgerline.sources.raw import export_headers, read_export
 from ledgerline.sources.sinks import read_clean_csv, read_csv_text, read_table, store_table, write_csv, write_report
 from ledgerline.sources.workspace import output_dir
 
-AS_OF_CONF = "ledgerline.as_of"
+AS_OF_CONF = "spark.ledgerline.asOf"
 DEFAULT_AS_OF = dt.date(2026, 1, 1)
 # The later date a dashboard refresh re-ages a stored snapshot at.
 REFRESH_AS_OF = dt.date(2026, 6, 30)
@@ -115,7 +115,7 @@ FROM ledger l LEFT JOIN owed o ON l.year = o.year
 
 
 def reporting_date(spark: SparkSession) -> dt.date:
-    """The session's reporting date (``ledgerline.as_of``) or the default."""
+    """The session's reporting date (``spark.ledgerline.asOf``) or the default."""
     value = spark.conf.get(AS_OF_CONF, None)
     return dt.date.fromisoformat(value) if value else DEFAULT_AS_OF
 

@@ -1,7 +1,7 @@
 """Where jobs write their tables, reports and checkpoints.
 
 Jobs write to a shared folder so that every executor and a rerun see the same
-files.  The output root comes from the session setting ``ledgerline.output.dir``;
+files.  The output root comes from the session setting ``spark.ledgerline.outputDir``;
 without it, a ``ledgerline`` folder under the session's checkpoint folder
 (``spark.checkpoint.dir``) is used.  Only a local-mode session may fall back to
 a fresh temporary folder, since there the driver's disk is the only disk.
@@ -14,7 +14,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "ledgerline.output.dir"
+OUTPUT_DIR_CONF = "spark.ledgerline.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 

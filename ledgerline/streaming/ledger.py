@@ -44,7 +44,7 @@ def read_ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: in
     reader = spark.readStream.schema(GL_RAW_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return normalise_missing(reader.parquet(source_dir))
+    return normalise_missing(reader.parquet(source_dir).select(*GL_RAW_COLUMNS))
 
 
 def _row_rule() -> Column:
