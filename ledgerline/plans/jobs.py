@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,10 +149,10 @@ def mapped_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_report(df: DataFrame, name: str, order: list) -> DataFrame:
-    """Write a report CSV (replacing the earlier one) and return the report rows."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    write_report(kept, output_dir(df.sparkSession, "reports", name), order)
-    return kept
+    """Write a report CSV (replacing the earlier one) and return the report as stored."""
+    path = output_dir(df.sparkSession, "reports", name)
+    write_report(df, path, order)
+    return read_clean_csv(df.sparkSession, path, df.schema)
 
 
 # ---------------------------------------------------------------- batch reports
