@@ -2,17 +2,18 @@
 
 The ledger figures come from one monthly aggregate (a single scan and one
 small shuffle of at most one row per month per task); the receivables figures
-from one global aggregate.  The one-row results are combined with scalar
-subqueries, not a join.
+from one global aggregate.  The two one-row results are combined with a
+scalar subquery, not a join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import is_open
-from ledgerline.operators.reports import mom_variance, monthly_summary, revenue_rows
+from ledgerline.functions.variance import variance_pct
+from ledgerline.operators.reports import monthly_summary
 from ledgerline.schemas import AR_FOLLOW_UP_THRESHOLD, MONEY, PERCENT
 
 KPI_COLUMNS = [
@@ -54,6 +55,29 @@ def receivables_totals(ar: DataFrame, threshold: int | float = AR_FOLLOW_UP_THRE
     return totals.select("outstanding_ar", flag.alias("ar_flag"))
 
 
+def ledger_totals(summary: DataFrame) -> DataFrame:
+    """One row of ledger figures from a :func:`monthly_summary`, in a single pass.
+
+    The previous *revenue* month of each month is found with ``last(...,
+    ignorenulls)`` over the months before it, so months without revenue are
+    skipped as in :func:`mom_variance` while every month still counts towards
+    the net cash flow.  The window sees one row per month.
+    """
+    revenue = F.when(F.col("transaction_count") > 0, F.col("total_revenue"))
+    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last(revenue, ignorenulls=True).over(earlier)
+    pct = F.when(F.col("transaction_count") > 0, variance_pct(F.col("total_revenue"), prev))
+    monthly = summary.select("month", "total_revenue", "total_expense", "net_cash_flow", pct.alias("pct"))
+    return monthly.agg(
+        _zero_if_null(F.sum("total_revenue")).alias("total_revenue"),
+        _zero_if_null(F.sum("total_expense")).alias("total_expenses"),
+        _zero_if_null(F.sum("net_cash_flow")).alias("net_cash_flow"),
+        F.coalesce(F.max_by("pct", F.when(F.col("pct").isNotNull(), F.col("month"))), F.lit(0))
+        .cast(PERCENT)
+        .alias("latest_revenue_mom_pct"),
+    )
+
+
 def headline_kpis(
     summary: DataFrame, ar: DataFrame, threshold: int | float = AR_FOLLOW_UP_THRESHOLD
 ) -> DataFrame:
@@ -61,22 +85,17 @@ def headline_kpis(
 
     ``summary`` is a :func:`monthly_summary` of the ledger.  Net cash flow is
     the sum over all accounts, not revenue minus expenses.  Empty sums and a
-    missing percentage give 0.
+    missing percentage give 0.  The receivables figures join as one scalar
+    subquery, so each input is read and cleaned once.
     """
-    ledger = summary.agg(
-        _zero_if_null(F.sum("total_revenue")).alias("total_revenue"),
-        _zero_if_null(F.sum("total_expense")).alias("total_expenses"),
-        _zero_if_null(F.sum("net_cash_flow")).alias("net_cash_flow"),
-    )
-    ar_row = receivables_totals(ar, threshold)
-    pct = latest_mom_pct(mom_variance(revenue_rows(summary)))
-    return ledger.select(
+    owed = receivables_totals(ar, threshold).select(F.struct("outstanding_ar", "ar_flag").alias("ar")).scalar()
+    return ledger_totals(summary).select(
         "total_revenue",
         "total_expenses",
         "net_cash_flow",
-        ar_row.select("outstanding_ar").scalar().alias("outstanding_ar"),
-        ar_row.select("ar_flag").scalar().alias("ar_flag"),
-        pct.select("latest_revenue_mom_pct").scalar().alias("latest_revenue_mom_pct"),
+        owed.getField("outstanding_ar").alias("outstanding_ar"),
+        owed.getField("ar_flag").alias("ar_flag"),
+        "latest_revenue_mom_pct",
     )
 
 
