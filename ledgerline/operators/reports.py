@@ -242,3 +242,20 @@ def top_customers(ar: DataFrame, k: int = 10) -> DataFrame:
         .orderBy(*top_customer_order())
         .limit(k)
     )
+
+
+def account_balances(gl: DataFrame) -> DataFrame:
+    """A trial balance: per account code its postings, debit and credit totals and net.
+
+    account_code, account_name, postings, total_debit, total_credit,
+    net_amount (credit minus debit).  The name shown is the greatest cleaned
+    name seen with the code (codes can carry several spellings); NULL when the
+    code never has a name.  Partial aggregation keeps a hot code cheap.
+    """
+    return gl.groupBy("account_code").agg(
+        F.max("account_name").alias("account_name"),
+        F.count(F.lit(1)).alias("postings"),
+        F.sum("debit").cast(MONEY).alias("total_debit"),
+        F.sum("credit").cast(MONEY).alias("total_credit"),
+        F.sum("net_amount").cast(MONEY).alias("net_amount"),
+    )

@@ -343,6 +343,11 @@ SELECT month, total_expense, prev_total_expense,
        CAST(total_expense - prev_total_expense AS DECIMAL(18,2)) AS variance,
        {_pct('total_expense', 'prev_total_expense')} AS variance_pct
 FROM l"""
+ACCOUNT_BALANCES_SQL = (
+    f"WITH {CLEAN_LEDGER_CTE} SELECT account_code, max(account_name) AS account_name, CAST(count(*) AS BIGINT) AS postings, "
+    "CAST(sum(debit) AS DECIMAL(18,2)) AS total_debit, CAST(sum(credit) AS DECIMAL(18,2)) AS total_credit, "
+    "CAST(sum(net_amount) AS DECIMAL(18,2)) AS net_amount FROM clean_ledger GROUP BY account_code"
+)
 TABLE_ROW_COUNTS_SQL = (
     f"WITH {CLEAN_LEDGER_CTE}, {CLEAN_RECEIVABLES_CTE} "
     "SELECT 'general_ledger' AS tbl, CAST(count(*) AS BIGINT) AS rows FROM clean_ledger "
@@ -510,6 +515,7 @@ EXPECTED_SQL = {
     "customer_aging_matrix": CUSTOMER_AGING_MATRIX_SQL,
     "revenue_breakdown": REVENUE_BREAKDOWN_SQL,
     "expense_mom_variance": EXPENSE_MOM_VARIANCE_SQL,
+    "account_balances": ACCOUNT_BALANCES_SQL,
     "table_row_counts": TABLE_ROW_COUNTS_SQL,
     "ledger_date_range": LEDGER_DATE_RANGE_SQL,
     "load_typed_ledger": LOAD_TYPED_LEDGER_SQL,

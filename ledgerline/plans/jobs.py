@@ -201,6 +201,11 @@ def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.revenue_breakdown(cleaned_ledger(spark, data_dir))
 
 
+def account_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trial balance per account code of the batch-cleaned ledger."""
+    return R.account_balances(cleaned_ledger(spark, data_dir))
+
+
 def variance_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revenue month's change labelled growth or decline."""
     return R.variance_direction(R.mom_variance(R.monthly_revenue(cleaned_ledger(spark, data_dir))))
