@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import WHITESPACE, strip
+from ledgerline.functions.text import WHITESPACE, bind, strip
 from ledgerline.schemas import MONEY
 
 # Symbols removed before reading: dollar and thousands separators.
@@ -36,9 +36,13 @@ def parse_amount(c: Column | str, symbols: str = DOLLAR_SYMBOLS) -> Column:
     number (an exponent is allowed).  ``try_cast`` gives NULL for anything
     else, including values beyond ``decimal(18,2)``.
     """
-    s = strip(F.col(c) if isinstance(c, str) else c)
-    number = F.regexp_replace(s, symbols, "").try_cast(MONEY)
-    return F.when(s.isNull() | (s == F.lit("")) | (s == F.lit("0")), F.lit(None).cast(MONEY)).otherwise(number)
+
+    def read(s: Column) -> Column:
+        number = F.regexp_replace(s, symbols, "").try_cast(MONEY)
+        missing = s.isNull() | (s == F.lit("")) | (s == F.lit("0"))
+        return F.when(missing, F.lit(None).cast(MONEY)).otherwise(number)
+
+    return bind(strip(F.col(c) if isinstance(c, str) else c), read)
 
 
 def parse_amount_or_zero(c: Column | str, symbols: str = DOLLAR_SYMBOLS) -> Column:

@@ -16,8 +16,7 @@ from ledgerline.functions.text import strip
 
 def code_digits(c: Column | str) -> Column:
     """The ASCII digits of the code in order; NULL when there are none."""
-    digits = F.regexp_replace(F.col(c) if isinstance(c, str) else c, "[^0-9]", "")
-    return F.when(digits == F.lit(""), F.lit(None).cast("string")).otherwise(digits)
+    return F.nullif(F.regexp_replace(F.col(c) if isinstance(c, str) else c, "[^0-9]", ""), F.lit(""))
 
 
 def code_upper(c: Column | str) -> Column:

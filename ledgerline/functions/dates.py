@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import strip
+from ledgerline.functions.text import bind, strip
 
 # The written date forms the fixed-header exports use, in the order they are
 # tried (Spark datetime patterns; month names match in any case).
@@ -41,18 +41,21 @@ _SHAPES = {
 _DATE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
-def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
-    """Trimmed text read as a date with the first fitting format, else NULL."""
-    s = strip(F.col(c) if isinstance(c, str) else c)
-    fmts = formats or DATE_FORMATS
+def _parse_trimmed(s: Column, formats: list[str]) -> Column:
     tries = []
-    for fmt in fmts:
+    for fmt in formats:
         attempt = F.try_to_date(s, fmt)
         shape = _SHAPES.get(fmt)
         tries.append(F.when(s.rlike(shape), attempt) if shape else attempt)
     return F.coalesce(*tries)
 
 
+def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
+    """Trimmed text read as a date with the first fitting format, else NULL."""
+    fmts = formats or DATE_FORMATS
+    return bind(strip(F.col(c) if isinstance(c, str) else c), lambda s: _parse_trimmed(s, fmts))
+
+
 def parse_date_time(c: Column | str, formats: list[str] | None = None) -> Column:
     """Trimmed text read as a local timestamp (``timestamp_ntz``).
 
@@ -60,14 +63,18 @@ def parse_date_time(c: Column | str, formats: list[str] | None = None) -> Column
     The time is kept so that rows differing only in time stay distinct until
     the caller drops it.
     """
-    s = strip(F.col(c) if isinstance(c, str) else c)
-    as_date = parse_date(s, formats).cast("timestamp_ntz")
-    part = [F.regexp_extract(s, _DATE_TIME, i).cast("int") for i in range(1, 7)]
-    with_time = F.when(
-        s.rlike(_DATE_TIME),
-        F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
-    )
-    return F.coalesce(as_date, with_time)
+    fmts = formats or DATE_FORMATS
+
+    def read(s: Column) -> Column:
+        as_date = _parse_trimmed(s, fmts).cast("timestamp_ntz")
+        part = [F.regexp_extract(s, _DATE_TIME, i).cast("int") for i in range(1, 7)]
+        with_time = F.when(
+            s.rlike(_DATE_TIME),
+            F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5]),
+        )
+        return F.coalesce(as_date, with_time)
+
+    return bind(strip(F.col(c) if isinstance(c, str) else c), read)
 
 
 def month_key(c: Column | str) -> Column:

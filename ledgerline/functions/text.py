@@ -35,6 +35,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` computed once from ``value``.
+
+    A parser reads its trimmed input several times (one test per accepted
+    form).  Written directly, every read repeats the whole input expression,
+    and when Catalyst moves the test below a shuffle the generated method can
+    outgrow the size HotSpot compiles (8000 bytes of bytecode), leaving the
+    hottest loop interpreted.  Binding the value as the single element of a
+    one-element ``transform`` evaluates it once and keeps the generated code
+    small.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def missing_to_null(c: Column | str) -> Column:
     """NULL for an empty cell or a standard missing-value token; else the exact text."""
     c = _col(c)
@@ -54,8 +68,7 @@ def is_blank(c: Column | str) -> Column:
 
 def blank_to_null(c: Column | str) -> Column:
     """Trimmed text, with text that is empty after trimming turned into NULL."""
-    s = strip(c)
-    return F.when(s == F.lit(""), F.lit(None).cast("string")).otherwise(s)
+    return F.nullif(strip(c), F.lit(""))
 
 
 def title_case(c: Column | str) -> Column:
