@@ -24,12 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import days_outstanding
-from ledgerline.functions.amounts import (
-    parse_amount,
-    parse_amount_or_zero,
-    parse_currency_amount,
-    CURRENCY_SYMBOLS,
-)
+from ledgerline.functions.amounts import parse_amount, parse_currency_amount
 from ledgerline.functions.codes import code_digits, code_upper
 from ledgerline.functions.dates import parse_date, parse_date_time
 from ledgerline.functions.text import blank_to_null, clean_title, is_blank
@@ -77,6 +72,51 @@ def dedup_raw(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def dedup_cleaned(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep one row of each set of rows equal in the given cleaned columns (NULLs equal)."""
+    return df.dropDuplicates(columns)
+
+
+def require_fields(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Drop rows with a NULL in any of the given parsed fields."""
+    return df.na.drop(how="any", subset=fields)
+
+
+def fill_zero_amounts(df: DataFrame, fields: list[str]) -> DataFrame:
+    """A missing amount in the given columns becomes 0."""
+    return df.na.fill(0, subset=fields)
+
+
+def with_net_amount(df: DataFrame) -> DataFrame:
+    """net_amount = credit - debit."""
+    return df.withColumn("net_amount", (F.col("credit") - F.col("debit")).cast(MONEY))
+
+
+def with_balance_outstanding(df: DataFrame) -> DataFrame:
+    """balance_outstanding = amount_due - amount_paid, possibly negative."""
+    return df.withColumn("balance_outstanding", (F.col("amount_due") - F.col("amount_paid")).cast(MONEY))
+
+
+def with_days_outstanding(df: DataFrame, as_of: dt.date) -> DataFrame:
+    """days_outstanding: whole days from invoice_date to ``as_of``, paid invoices included."""
+    return df.withColumn("days_outstanding", days_outstanding("invoice_date", as_of))
+
+
+def default_optional_fields(df: DataFrame, kind: str) -> DataFrame:
+    """Supply fields an export did not map.
+
+    Ledger: account_name takes the cleaned account code, department is
+    'General'.  Receivables: amount_paid is 0 and status 'Open'.  Mapped
+    fields are left as they are.
+    """
+    present = set(df.columns)
+    if kind == "ledger":
+        defaults = {"account_name": F.col("account_code"), "department": F.lit(DEFAULT_DEPARTMENT)}
+    else:
+        defaults = {"amount_paid": F.lit(0).cast(MONEY), "status": F.lit(DEFAULT_STATUS)}
+    return df.withColumns({f: v for f, v in defaults.items() if f not in present})
+
+
 # ---------------------------------------------------------------- batch ledger
 
 
@@ -89,21 +129,22 @@ def ledger_code(raw_code: Column | None = None) -> Column:
 
 
 def parse_ledger(raw: DataFrame) -> DataFrame:
-    """Typed ledger columns from raw fixed-header cells, one row per raw row, no drops."""
-    debit = parse_amount_or_zero(_c("Debit"))
-    credit = parse_amount_or_zero(_c("Credit"))
-    return raw.select(
+    """Typed ledger rows from raw fixed-header cells, one row per raw row, no drops.
+
+    Missing or unreadable amounts are 0; net_amount is credit minus debit.
+    """
+    typed = raw.select(
         ledger_date().alias("date"),
         blank_to_null(_c("Transaction_ID")).alias("transaction_id"),
         ledger_code().alias("account_code"),
         clean_title(_c("Account_Name")).alias("account_name"),
         clean_title(_c("Description")).alias("description"),
-        debit.alias("debit"),
-        credit.alias("credit"),
-        (credit - debit).cast(MONEY).alias("net_amount"),
+        parse_amount(_c("Debit")).alias("debit"),
+        parse_amount(_c("Credit")).alias("credit"),
         clean_title(_c("Department")).alias("department"),
         clean_title(blank_to_null(_c("Notes"))).alias("notes"),
     )
+    return with_net_amount(fill_zero_amounts(typed, ["debit", "credit"])).select(*LEDGER_SCHEMA.fieldNames())
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:
@@ -114,32 +155,26 @@ def clean_ledger(raw: DataFrame) -> DataFrame:
     a readable date or without a digit in the code.
     """
     rows = dedup_raw(drop_blank_critical(drop_empty_rows(raw.select(*GL_RAW_COLUMNS)), GL_CRITICAL))
-    typed = parse_ledger(rows)
-    return typed.filter(F.col("date").isNotNull() & F.col("account_code").isNotNull()).select(
-        *LEDGER_SCHEMA.fieldNames()
-    )
+    return require_fields(parse_ledger(rows), ["date", "account_code"])
 
 
 # ----------------------------------------------------------- batch receivables
 
 
 def parse_receivables(raw: DataFrame, as_of: dt.date) -> DataFrame:
-    """Typed receivables columns from raw fixed-header cells, one row per raw row."""
-    due = parse_amount(_c("Amount_Due"))
-    paid = parse_amount_or_zero(_c("Amount_Paid"))
-    invoice_date = parse_date(_c("Invoice_Date"))
-    return raw.select(
-        invoice_date.alias("invoice_date"),
+    """Typed receivables rows from raw fixed-header cells, one row per raw row, no drops."""
+    typed = raw.select(
+        parse_date(_c("Invoice_Date")).alias("invoice_date"),
         blank_to_null(_c("Invoice_Number")).alias("invoice_number"),
         clean_title(_c("Customer_Name")).alias("customer_name"),
-        due.alias("amount_due"),
-        paid.alias("amount_paid"),
-        (due - paid).cast(MONEY).alias("balance_outstanding"),
+        parse_amount(_c("Amount_Due")).alias("amount_due"),
+        parse_amount(_c("Amount_Paid")).alias("amount_paid"),
         parse_date(_c("Due_Date")).alias("due_date"),
         clean_title(_c("Status")).alias("status"),
-        days_outstanding(invoice_date, as_of).alias("days_outstanding"),
         clean_title(blank_to_null(_c("Notes"))).alias("notes"),
     )
+    typed = with_balance_outstanding(fill_zero_amounts(typed, ["amount_paid"]))
+    return with_days_outstanding(typed, as_of).select(*RECEIVABLES_SCHEMA.fieldNames())
 
 
 def clean_receivables(raw: DataFrame, as_of: dt.date) -> DataFrame:
@@ -150,10 +185,7 @@ def clean_receivables(raw: DataFrame, as_of: dt.date) -> DataFrame:
     amount due.
     """
     rows = dedup_raw(drop_blank_critical(drop_empty_rows(raw.select(*AR_RAW_COLUMNS)), AR_CRITICAL))
-    typed = parse_receivables(rows, as_of)
-    return typed.filter(F.col("invoice_date").isNotNull() & F.col("amount_due").isNotNull()).select(
-        *RECEIVABLES_SCHEMA.fieldNames()
-    )
+    return require_fields(parse_receivables(rows, as_of), ["invoice_date", "amount_due"])
 
 
 # ---------------------------------------------------------------- mapped ledger
@@ -169,27 +201,25 @@ def parse_ledger_mapped(conformed: DataFrame) -> DataFrame:
     ``General``.  Rows without a readable date are dropped.
     """
     fields = set(conformed.columns)
-    code = code_upper(F.col("account_code")) if "account_code" in fields else F.lit(None).cast("string")
-    debit = parse_amount_or_zero(F.col("debit"), CURRENCY_SYMBOLS)
-    credit = parse_amount_or_zero(F.col("credit"), CURRENCY_SYMBOLS)
-    name = clean_title(F.col("account_name")) if "account_name" in fields else code
-    dept = clean_title(F.col("department")) if "department" in fields else F.lit(DEFAULT_DEPARTMENT)
-    typed = conformed.select(
-        parse_date_time(F.col("date")).alias("posted_at"),
-        code.alias("account_code"),
-        debit.alias("debit"),
-        credit.alias("credit"),
-        (credit - debit).cast(MONEY).alias("net_amount"),
-        name.alias("account_name"),
-        dept.alias("department"),
-    )
-    return typed.filter(F.col("posted_at").isNotNull())
+    parsed = {
+        "posted_at": parse_date_time(F.col("date")),
+        "account_code": code_upper(F.col("account_code")),
+        "debit": parse_currency_amount(F.col("debit")),
+        "credit": parse_currency_amount(F.col("credit")),
+    }
+    if "account_name" in fields:
+        parsed["account_name"] = clean_title(F.col("account_name"))
+    if "department" in fields:
+        parsed["department"] = clean_title(F.col("department"))
+    typed = conformed.select(*[v.alias(k) for k, v in parsed.items()])
+    typed = default_optional_fields(with_net_amount(fill_zero_amounts(typed, ["debit", "credit"])), "ledger")
+    return require_fields(typed, ["posted_at"]).select(*LEDGER_DEDUP_KEYS)
 
 
 def clean_ledger_mapped(conformed: DataFrame) -> DataFrame:
     """Mapped-clean a ledger export: parse, drop dateless rows, then remove rows
     equal in all seven cleaned values (time of day included), then drop the time."""
-    typed = parse_ledger_mapped(conformed).dropDuplicates(LEDGER_DEDUP_KEYS)
+    typed = dedup_cleaned(parse_ledger_mapped(conformed), LEDGER_DEDUP_KEYS)
     return typed.select(
         F.to_date(F.col("posted_at")).alias("date"), *[c for c in MAPPED_LEDGER_SCHEMA.fieldNames() if c != "date"]
     )
@@ -207,32 +237,23 @@ def parse_receivables_mapped(conformed: DataFrame) -> DataFrame:
     readable invoice date or amount due are dropped.
     """
     fields = set(conformed.columns)
-    paid = (
-        parse_amount_or_zero(F.col("amount_paid"), CURRENCY_SYMBOLS)
-        if "amount_paid" in fields
-        else F.lit(0).cast(MONEY)
-    )
-    status = clean_title(F.col("status")) if "status" in fields else F.lit(DEFAULT_STATUS)
-    typed = conformed.select(
-        parse_date_time(F.col("invoice_date")).alias("invoiced_at"),
-        clean_title(F.col("customer_name")).alias("customer_name"),
-        parse_currency_amount(F.col("amount_due")).alias("amount_due"),
-        paid.alias("amount_paid"),
-        status.alias("status"),
-    )
-    return typed.filter(F.col("invoiced_at").isNotNull() & F.col("amount_due").isNotNull())
+    parsed = {
+        "invoiced_at": parse_date_time(F.col("invoice_date")),
+        "customer_name": clean_title(F.col("customer_name")),
+        "amount_due": parse_currency_amount(F.col("amount_due")),
+    }
+    if "amount_paid" in fields:
+        parsed["amount_paid"] = parse_currency_amount(F.col("amount_paid"))
+    if "status" in fields:
+        parsed["status"] = clean_title(F.col("status"))
+    typed = conformed.select(*[v.alias(k) for k, v in parsed.items()])
+    typed = default_optional_fields(typed, "receivables")
+    typed = fill_zero_amounts(typed, ["amount_paid"])
+    return require_fields(typed, ["invoiced_at", "amount_due"]).select(*RECEIVABLES_DEDUP_KEYS)
 
 
 def clean_receivables_mapped(conformed: DataFrame, as_of: dt.date) -> DataFrame:
     """Mapped-clean a receivables export, deduplicating after cleaning, ageing at ``as_of``."""
-    typed = parse_receivables_mapped(conformed).dropDuplicates(RECEIVABLES_DEDUP_KEYS)
-    invoice_date = F.to_date(F.col("invoiced_at"))
-    return typed.select(
-        invoice_date.alias("invoice_date"),
-        "customer_name",
-        "amount_due",
-        "amount_paid",
-        "status",
-        (F.col("amount_due") - F.col("amount_paid")).cast(MONEY).alias("balance_outstanding"),
-        days_outstanding(invoice_date, as_of).alias("days_outstanding"),
-    ).select(*MAPPED_RECEIVABLES_SCHEMA.fieldNames())
+    typed = dedup_cleaned(parse_receivables_mapped(conformed), RECEIVABLES_DEDUP_KEYS)
+    dated = with_balance_outstanding(typed.withColumn("invoice_date", F.to_date(F.col("invoiced_at"))))
+    return with_days_outstanding(dated, as_of).select(*MAPPED_RECEIVABLES_SCHEMA.fieldNames())

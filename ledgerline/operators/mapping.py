@@ -77,3 +77,8 @@ def resolve_mapping(
 def conform_export(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Project an export onto canonical field names with one aliasing select."""
     return df.select(*[F.col(f"`{src}`").alias(field) for field, src in mapping.items()])
+
+
+def select_lowercase(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Select columns (all by default) in the given order with lower-cased names."""
+    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in (columns or df.columns)])

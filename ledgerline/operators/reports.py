@@ -178,9 +178,15 @@ def expense_report_order() -> list:
     return [F.col("month").asc(), F.col("total_expense").desc(), F.col("account_name").asc_nulls_first()]
 
 
+def order_report(report: DataFrame, order: list, limit: int | None = None) -> DataFrame:
+    """A report in reading order, optionally only its first ``limit`` rows."""
+    ordered = report.orderBy(*order)
+    return ordered.limit(limit) if limit is not None else ordered
+
+
 def expense_breakdown_preview(breakdown: DataFrame, k: int = 20) -> DataFrame:
     """position, month, account_name, total_expense: the first k rows in report order."""
-    top = breakdown.orderBy(*expense_report_order()).limit(k)
+    top = order_report(breakdown, expense_report_order(), k)
     position = F.row_number().over(Window.orderBy(*expense_report_order())).cast("int")
     return top.select(position.alias("position"), "month", "account_name", "total_expense")
 

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.aging import bucket_order, days_outstanding
+from ledgerline.functions.aging import bucket_order
 from ledgerline.operators import audits as A
 from ledgerline.operators import reports as R
 from ledgerline.operators.cleaning import (
@@ -46,6 +46,7 @@ from ledgerline.schemas import LEDGER_SCHEMA, RECEIVABLES_SCHEMA
 from ledgerline.sources.query import query_tables
 from ledgerline.sources.raw import export_headers, read_export
 from ledgerline.sources.sinks import read_clean_csv, read_csv_text, read_table, store_table, write_csv, write_report
+from ledgerline.sources.snapshot import reload_receivables
 from ledgerline.sources.workspace import output_dir
 
 AS_OF_CONF = "spark.ledgerline.asOf"
@@ -494,13 +495,11 @@ def sql_query_over_tables(spark: SparkSession, data_dir: str, sql: str = DEFAULT
 
 
 def reload_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store cleaned receivables as a CSV snapshot, reload it with lower-case headers
-    and re-age every invoice at the refresh date."""
+    """Store cleaned receivables as a CSV snapshot, then reload it with lower-case
+    headers and every invoice re-aged at the refresh date."""
     path = output_dir(spark, "snapshots", "accounts_receivable")
     write_csv(cleaned_receivables(spark, data_dir), path)
-    stored = read_clean_csv(spark, path, RECEIVABLES_SCHEMA)
-    lowered = stored.select(*[F.col(c).alias(c.lower()) for c in stored.columns])
-    return lowered.withColumn("days_outstanding", days_outstanding("invoice_date", REFRESH_AS_OF))
+    return reload_receivables(spark, path, REFRESH_AS_OF)
 
 
 # ---------------------------------------------------------------- mapped reports
