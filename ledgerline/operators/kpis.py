@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import is_open
 from ledgerline.functions.variance import variance_pct
-from ledgerline.operators.reports import monthly_summary
+from ledgerline.operators.reports import expense_postings, monthly_summary, revenue_postings
 from ledgerline.schemas import AR_FOLLOW_UP_THRESHOLD, MONEY, PERCENT
 
 KPI_COLUMNS = [
@@ -30,6 +30,23 @@ def _zero_if_null(c) -> F.Column:
     return F.coalesce(c, F.lit(0)).cast(MONEY)
 
 
+def kpi_total_revenue(gl: DataFrame, codes: list[str] | None = None) -> DataFrame:
+    """One row: total_revenue, the credits of revenue postings; 0 when there are none."""
+    return revenue_postings(gl, codes).agg(_zero_if_null(F.sum("credit")).alias("total_revenue"))
+
+
+def kpi_total_expenses(gl: DataFrame, codes: list[str] | None = None) -> DataFrame:
+    """One row: total_expenses, the debits of expense postings; 0 when no code is given."""
+    if codes is not None and not codes:
+        return gl.agg(F.lit(0).cast(MONEY).alias("total_expenses"))
+    return expense_postings(gl, codes).agg(_zero_if_null(F.sum("debit")).alias("total_expenses"))
+
+
+def kpi_net_cash_flow(gl: DataFrame) -> DataFrame:
+    """One row: net_cash_flow over every account (not revenue minus expenses)."""
+    return gl.agg(_zero_if_null(F.sum("net_amount")).alias("net_cash_flow"))
+
+
 def latest_mom_pct(mom: DataFrame) -> DataFrame:
     """One row: the variance percentage of the latest month that has one, else 0."""
     return mom.filter(F.col("mom_variance_pct").isNotNull()).agg(
@@ -37,6 +54,11 @@ def latest_mom_pct(mom: DataFrame) -> DataFrame:
     )
 
 
+def kpi_outstanding_ar(ar: DataFrame, threshold: int | float = AR_FOLLOW_UP_THRESHOLD) -> DataFrame:
+    """One row: outstanding_ar over open invoices and its follow-up flag."""
+    return receivables_totals(ar, threshold)
+
+
 def receivables_totals(ar: DataFrame, threshold: int | float = AR_FOLLOW_UP_THRESHOLD) -> DataFrame:
     """One row: outstanding_ar over open invoices and its follow-up flag.
 

@@ -36,6 +36,12 @@ class Dashboard:
     expense_breakdown: DataFrame
     ar_aging: DataFrame
     top_customers: DataFrame
+    cleaned: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cleaned exports kept for these outputs."""
+        for df in self.cleaned:
+            df.unpersist()
 
 
 def empty_receivables(spark: SparkSession) -> DataFrame:
@@ -76,4 +82,5 @@ def executive_summary(
         expense_breakdown=R.expense_breakdown(gl, expense_codes),
         ar_aging=R.ar_aging(ar),
         top_customers=R.top_customers(ar),
+        cleaned=(gl, ar),
     )

@@ -58,3 +58,20 @@ def test_top_customers_is_distributed_top_k(spark, small_dir):
 def test_scan_prunes_columns(spark, small_dir):
     text = plan_text(jobs.account_code_normalization(spark, small_dir))
     assert "ReadSchema: struct<Account_Code:string>" in text or "struct<Account_Code:string>" in text
+
+
+def test_scan_side_code_stays_jit_compilable(spark, small_dir):
+    """Generated methods over 8000 bytes of bytecode are not JIT-compiled by HotSpot."""
+    import re
+
+    from ledgerline.operators.reports import monthly_revenue
+
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (monthly_revenue(jobs.cleaned_ledger(spark, small_dir)), jobs.mapped_ledger(spark, small_dir)):
+            text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+            sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)

@@ -128,3 +128,26 @@ def test_empty_inputs_keep_columns(spark):
     empty = empty_receivables(spark)
     assert R.ar_aging(empty).columns == ["aging_bucket", "invoice_count", "total_outstanding"]
     assert rows(R.top_customers(empty)) == []
+
+
+def test_single_kpis_agree_with_headline_row(spark, data_dir):
+    from ledgerline.operators.kpis import kpi_net_cash_flow, kpi_outstanding_ar, kpi_total_expenses, kpi_total_revenue
+    from ledgerline.plans import jobs
+
+    gl, ar = jobs.cleaned_ledger(spark, data_dir), jobs.cleaned_receivables(spark, data_dir)
+    row = rows(ledger_kpis(gl, ar))[0]
+    assert rows(kpi_total_revenue(gl))[0][0] == row[0]
+    assert rows(kpi_total_expenses(gl))[0][0] == row[1]
+    assert rows(kpi_total_expenses(gl, []))[0][0] == D("0.00")
+    assert rows(kpi_net_cash_flow(gl))[0][0] == row[2]
+    assert rows(kpi_outstanding_ar(ar))[0] == row[3:5]
+
+
+def test_dashboard_needs_a_revenue_code(spark):
+    import pytest
+
+    from ledgerline.plans.dashboard import executive_summary
+
+    gl = spark.createDataFrame([("2024-01-01", "4000", "1", None)], "date string, account_code string, debit string, credit string")
+    with pytest.raises(ValueError):
+        executive_summary(gl, None, revenue_codes=[])
