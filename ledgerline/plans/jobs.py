@@ -535,14 +535,20 @@ def mapped_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_customers(mapped_receivables(spark, data_dir))
 
 
+def _headline_only(board) -> DataFrame:
+    """The headline row alone: it reads each cleaned export once, so nothing is kept."""
+    board.release()
+    return board.kpis
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the gl_export and ar_export pair."""
     gl = conformed_export(spark, data_dir, "gl_export", LEDGER, GL_EXPORT_MAPPING)
     ar = conformed_export(spark, data_dir, "ar_export", RECEIVABLES, AR_EXPORT_MAPPING)
-    return summarise(gl, ar, as_of=reporting_date(spark)).kpis
+    return _headline_only(summarise(gl, ar, as_of=reporting_date(spark)))
 
 
 def executive_summary_ledger_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of gl_export_min alone; receivables stand in as empty."""
     gl = conformed_export(spark, data_dir, "gl_export_min", LEDGER, GL_EXPORT_MIN_MAPPING)
-    return summarise(gl, None, as_of=reporting_date(spark)).kpis
+    return _headline_only(summarise(gl, None, as_of=reporting_date(spark)))

@@ -45,3 +45,8 @@ def diff(spark_rows, duck_rows_, limit: int = 5) -> str:
     only_spark = list((a - b).elements())[:limit]
     only_duck = list((b - a).elements())[:limit]
     return f"spark-only {sum((a - b).values())}: {only_spark}\nduckdb-only {sum((b - a).values())}: {only_duck}"
+
+
+def rows(df) -> list[tuple]:
+    """Collected rows of a DataFrame as plain tuples."""
+    return [tuple(r) for r in df.collect()]

@@ -47,7 +47,3 @@ def spark(tmp_path_factory) -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]

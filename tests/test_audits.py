@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from compare import rows
 from ledgerline.operators.audits import repeat_rows
 from ledgerline.plans import jobs
 from ledgerline.sources.raw import read_export

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import rows
+from compare import rows
 from ledgerline.operators.cleaning import (
     clean_ledger,
     clean_ledger_mapped,

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import diff, duck_rows, multiset
-from conftest import rows
+from compare import diff, duck_rows, multiset, rows
 from ledgerline.plans import jobs
 from ledgerline.plans.expected_sql import EXPECTED_SQL
 

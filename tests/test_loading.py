@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from conftest import rows
+from compare import rows
 from ledgerline.operators.loading import assign_dense_ids, id_order
 from ledgerline.plans import jobs
 from ledgerline.plans.batch import run_batch

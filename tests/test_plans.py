@@ -66,12 +66,13 @@ def test_scan_side_code_stays_jit_compilable(spark, small_dir):
 
     from ledgerline.operators.reports import monthly_revenue
 
+    spark.catalog.clearCache()  # plans served from a cache show the cache's scan code instead
     previous = spark.conf.get("spark.sql.adaptive.enabled")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         for df in (monthly_revenue(jobs.cleaned_ledger(spark, small_dir)), jobs.mapped_ledger(spark, small_dir)):
             text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
             sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", text)]
-            assert sizes and max(sizes) < 8000
+            assert sizes and max(sizes) < 8000, sizes
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)

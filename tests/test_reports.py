@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from conftest import rows
+from compare import rows
 from ledgerline.operators import reports as R
 from ledgerline.operators.kpis import ledger_kpis
 from ledgerline.plans.dashboard import empty_receivables

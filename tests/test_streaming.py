@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from decimal import Decimal
 
-from conftest import rows
+from compare import rows
 from ledgerline.operators.cleaning import clean_ledger
 from ledgerline.operators.reports import monthly_revenue
 from ledgerline.schemas import GL_RAW_SCHEMA
