@@ -72,8 +72,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    weights = toxicity.train(docs.where(~held_out), labels.where(~held_out))
-    return toxicity.score(docs, weights).select(
+    reader, weights = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score(docs, reader, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
