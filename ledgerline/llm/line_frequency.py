@@ -28,10 +28,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.staging import stage
 from ledgerline.llm.words import words_of
 
-RESULT_COLUMNS = [
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "removed_chars", "base_failed", "kept", "clean_text",
-]
+STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+RESULT_COLUMNS = [*STATISTICS, "removed_chars", "base_failed", "kept", "clean_text"]
 MIN_WORDS = 50
 
 
@@ -124,41 +122,47 @@ def screen_documents(
     """
     docs = docs.drop(*RESULT_COLUMNS)
     key = F.xxhash64(id_col, host_col, text_col)
-    lines = stage(
-        docs.select(
-            F.monotonically_increasing_id().alias("__row"),
-            key.alias("__of"),
-            F.col(id_col).alias("__id"),
-            F.xxhash64(host_col).alias("__host"),
-            F.xxhash64(text_col).alias("__text"),
-            _line_keys(F.col(text_col)).alias("__lines"),
+    texts = docs.select(F.col(id_col).alias("__id"), F.col(host_col).alias("__host"), F.col(text_col).alias("__text"), key.alias("__of"))
+    measured = stage(
+        with_text_statistics(texts, "__text").select(
+            F.monotonically_increasing_id().alias("__number"),
+            "__of",
+            "__id",
+            F.xxhash64("__host").alias("__host"),
+            F.xxhash64("__text").alias("__text"),
+            _line_keys(F.col("__text")).alias("__lines"),
+            *STATISTICS,
         ),
-        "line-keys",
+        "text-statistics",
     )
-    frequent = frequent_lines(lines, max_documents, max_share).select("__host", "__line", "__first")
+    frequent = frequent_lines(measured, max_documents, max_share).select("__host", "__line", "__first")
     removed = (
-        lines.select("__row", "__of", "__id", "__host", _total("__lines").alias("__chars"), F.explode("__lines").alias("__l"))
-        .select("*", F.col("__l.line").alias("__line"), F.col("__l.chars").alias("__line_chars"))
+        measured.select("__number", "__id", "__host", F.explode("__lines").alias("__l"))
+        .select("__number", "__id", "__host", F.col("__l.line").alias("__line"), F.col("__l.chars").alias("__chars"))
         .join(frequent, ["__host", "__line"])
         .where(~F.col("__id").eqNullSafe(F.col("__first")))
-        .groupBy("__row", "__of", "__chars")
-        .agg(F.collect_set("__line").alias("__removed"), F.sum("__line_chars").alias("__gone"))
-        .dropDuplicates(["__of"])
+        .groupBy("__number")
+        .agg(F.collect_set("__line").alias("__removed"), F.sum("__chars").alias("removed_chars"))
     )
-    judged = with_text_statistics(docs.withColumn("__key", key), text_col).join(
-        removed.drop("__row"), F.col("__key") == F.col("__of"), "left"
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    gone = F.coalesce("removed_chars", F.lit(0)).cast("long")
+    verdicts = (
+        measured.join(removed, "__number", "left")
+        .select(
+            "__of", "__removed", *STATISTICS, gone.alias("removed_chars"), base_failed.alias("base_failed"),
+            (~base_failed & (2 * gone <= _total("__lines"))).alias("kept"),
+        )
+        .dropDuplicates(["__of"])
     )
     pairs = F.arrays_zip(F.split(text_col, "\n").alias("raw"), _normal_lines(F.col(text_col)).alias("normal"))
-    stays = F.filter(pairs, lambda x: ~F.array_contains(F.col("__removed"), F.xxhash64(x["normal"])))["raw"]
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return judged.withColumns(
-        {
-            "removed_chars": F.coalesce("__gone", F.lit(0)).cast("long"),
-            "base_failed": base_failed,
-            "kept": ~base_failed & F.coalesce(2 * F.col("__gone") <= F.col("__chars"), F.lit(True)),
-            "clean_text": F.when(F.col("__of").isNull(), F.col(text_col)).otherwise(F.array_join(stays, "\n")),
-        }
-    ).drop("__key", "__of", "__removed", "__chars", "__gone")
+    stays = F.filter(pairs, lambda x: ~F.array_contains("__removed", F.xxhash64(x["normal"])))["raw"]
+    clean = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(F.array_join(stays, "\n"))
+    return (
+        docs.withColumn("__key", key)
+        .join(verdicts, F.col("__key") == F.col("__of"))
+        .withColumn("clean_text", clean)
+        .drop("__key", "__of", "__removed")
+    )
 
 
 def _total(lines: str) -> Column:
