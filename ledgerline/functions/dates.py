@@ -37,8 +37,8 @@ _SHAPES = {
     "MMM d, yyyy": r"^\p{L}+ [0-9]+, [0-9]+$",
 }
 
-# An ISO date followed by a time of day, as some packages export postings.
-_DATE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# An ISO date, a space and a time of day, as some packages export postings.
+_DATE_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)$"
 
 
 def _parse_trimmed(s: Column, formats: list[str]) -> Column:

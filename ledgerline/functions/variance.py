@@ -28,9 +28,9 @@ def variance_pct(current: Column, previous: Column) -> Column:
     """
     a = ((current - previous) * 100).cast(_CENTS)  # variance in cents
     b = (previous * 100).cast(_CENTS)  # base in cents
-    # tenths of a percent = round(1000 a / b), as floor((2000|a| + |b|) / 2|b|) with a's sign
+    # tenths of a percent = round(1000 a / b), as floor((2000|a| + |b|) / 2|b|) with the sign of a / b
     num = F.abs(a) * F.lit(2000).cast(_CENTS) + F.abs(b)
     den = F.nullif(F.abs(b) * F.lit(2).cast(_CENTS), F.lit(0).cast(_CENTS))  # NULL, not an error, for a zero base
-    tenths = ((num - F.pmod(num, den)) / den).cast(_CENTS) * F.signum(a).cast(_CENTS)
+    tenths = ((num - F.pmod(num, den)) / den).cast(_CENTS) * (F.signum(a) * F.signum(b)).cast(_CENTS)
     pct = (tenths / F.lit(10)).cast(PERCENT)
     return F.when(previous.isNull() | (previous == 0), F.lit(None).cast(PERCENT)).otherwise(pct)

@@ -80,35 +80,29 @@ def _receivables_parse_rule() -> Column:
 
 
 def _row_groups(raw: DataFrame, columns: list[str], critical: list[str], parse_rule: Column) -> DataFrame:
-    """Raw cells with copies and reason.
+    """Sets of identical raw rows with copies, rule and reason.
 
-    Rows failing a row rule keep one row each (``copies`` 1).  The other rows
-    are grouped on all cells: ``copies`` is the size of the set and ``reason``
-    the parse rule the kept row fails, or NULL when it survives.
+    One grouping of all rows serves every reason.  ``rule`` is the row rule that
+    rejects the whole set, if any; otherwise one row goes on, and ``reason`` is
+    the parse rule it fails, or NULL when it survives.
     """
-    ruled = raw.select(*columns).withColumn("_rule", _row_rule(columns, critical))
-    rejected = ruled.filter(F.col("_rule").isNotNull()).select(
-        *[_c(c) for c in columns], F.lit(1).cast("long").alias("copies"), F.col("_rule").alias("reason")
-    )
-    kept = (
-        ruled.filter(F.col("_rule").isNull())
-        .groupBy(*[_c(c) for c in columns])
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("reason", parse_rule)
-    )
-    return rejected.unionByName(kept)
+    groups = raw.groupBy(*[_c(c) for c in columns]).agg(F.count(F.lit(1)).alias("copies"))
+    ruled = groups.withColumn("rule", _row_rule(columns, critical))
+    return ruled.withColumn("reason", F.when(F.col("rule").isNull(), parse_rule))
 
 
 def _quarantine(groups: DataFrame, columns: list[str]) -> DataFrame:
     """One row per removed raw row with its cells and first failing reason.
 
-    A set of ``copies`` identical rows yields ``copies - 1`` duplicates; its
-    kept row appears once more if it fails a later test.
+    A set that a row rule rejects yields all its copies.  Another set yields
+    ``copies - 1`` duplicates, and its kept row if that fails a later test.
     """
     cells = [_c(c) for c in columns]
-    failed = groups.filter(F.col("reason").isNotNull()).select(*cells, "reason")
-    duplicates = repeat_rows(groups.select(*cells, (F.col("copies") - 1).alias("_dups")), "_dups")
-    return failed.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
+    rule, reason, copies = F.col("rule"), F.col("reason"), F.col("copies")
+    first = F.struct(F.coalesce(rule, reason).alias("reason"), F.when(rule.isNotNull(), copies).otherwise(1).alias("n"))
+    repeats = F.struct(F.lit("duplicate").alias("reason"), F.when(rule.isNull(), copies - 1).otherwise(0).alias("n"))
+    removed = F.filter(F.array(first, repeats), lambda r: r["reason"].isNotNull() & (r["n"] > 0))
+    return repeat_rows(groups.select(*cells, F.inline(removed)).withColumnRenamed("n", "_n_rows"), "_n_rows")
 
 
 def ledger_quarantine(raw: DataFrame) -> DataFrame:
@@ -131,17 +125,17 @@ def receivables_quarantine(raw: DataFrame) -> DataFrame:
 def _cleaning_audit(groups: DataFrame, reasons: list[str]) -> DataFrame:
     """One row of counts per reason plus raw and clean totals."""
     copies = F.col("copies")
-    reason = F.col("reason")
+    rule, reason = F.col("rule"), F.col("reason")
     counts = {
-        "all_null": F.sum(F.when(reason == "all_null", copies)),
-        "blank_critical": F.sum(F.when(reason == "blank_critical", copies)),
-        "duplicate": F.sum(copies - 1),
+        "all_null": F.sum(F.when(rule == "all_null", copies)),
+        "blank_critical": F.sum(F.when(rule == "blank_critical", copies)),
+        "duplicate": F.sum(F.when(rule.isNull(), copies - 1)),
     }
     for r in reasons[3:]:
         counts[r] = F.count(F.when(reason == r, F.lit(1)))
     aggs = [F.sum(copies).alias("raw_rows")]
     aggs += [F.coalesce(counts[r], F.lit(0)).cast("long").alias(f"{r}_rows") for r in reasons]
-    aggs.append(F.count(F.when(reason.isNull(), F.lit(1))).alias("clean_rows"))
+    aggs.append(F.count(F.when(rule.isNull() & reason.isNull(), F.lit(1))).alias("clean_rows"))
     out = groups.agg(*aggs)
     return out.select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in out.columns])
 

@@ -13,14 +13,19 @@ row and is skipped, not treated as zero.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.aging import aging_bucket, bucket_order, is_open
+from ledgerline.functions.aging import aging_bucket, bucket_order, days_outstanding, is_open
 from ledgerline.functions.dates import month_key
 from ledgerline.functions.variance import variance, variance_pct
 from ledgerline.schemas import DEFAULT_EXPENSE_CODES, DEFAULT_REVENUE_CODES, MONEY
 
+#: bucket of open invoices without a due date
+NO_DUE_DATE = "No Due Date"
+
 # ---------------------------------------------------------------- postings
 
 
@@ -76,6 +81,15 @@ def expense_breakdown(gl: DataFrame, codes: list[str] | None = None) -> DataFram
     )
 
 
+def department_expense_breakdown(gl: DataFrame, codes: list[str] | None = None) -> DataFrame:
+    """month, department, total_expense over expense postings; NULL and empty departments are groups of their own."""
+    return (
+        expense_postings(gl, codes)
+        .groupBy(month_key("date").alias("month"), "department")
+        .agg(F.sum("debit").cast(MONEY).alias("total_expense"))
+    )
+
+
 def monthly_expense(gl: DataFrame, codes: list[str] | None = None) -> DataFrame:
     """month, total_expense over expense postings, all account names together."""
     return (
@@ -216,6 +230,20 @@ def ar_aging(ar: DataFrame) -> DataFrame:
     )
 
 
+def overdue_by_due_date(ar: DataFrame, as_of: dt.date) -> DataFrame:
+    """aging_bucket, invoice_count, total_outstanding over open invoices by days past the due date.
+
+    An invoice that isn't due yet is in the youngest bucket; one without a due date
+    is in ``No Due Date``.
+    """
+    late = F.when(F.col("due_date").isNull(), F.lit(NO_DUE_DATE)).otherwise(aging_bucket(days_outstanding("due_date", as_of)))
+    return (
+        open_invoices(ar)
+        .groupBy(late.alias("aging_bucket"))
+        .agg(F.count(F.lit(1)).alias("invoice_count"), F.sum("balance_outstanding").cast(MONEY).alias("total_outstanding"))
+    )
+
+
 def order_aging_buckets(aging: DataFrame) -> DataFrame:
     """Aging rows sorted by age rather than by label."""
     return aging.orderBy(bucket_order("aging_bucket"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.functions.aging import bucket_order
 from ledgerline.operators import reports as R
 from ledgerline.operators.cleaning import clean_ledger, clean_receivables
-from ledgerline.operators.loading import assign_dense_ids, id_order, ledger_date_range, table_row_counts
+from ledgerline.operators.loading import dense_ids, id_order, ledger_date_range, table_row_counts
 from ledgerline.schemas import LEDGER_SCHEMA, RECEIVABLES_SCHEMA, with_id
 from ledgerline.sources.raw import scan_export
 from ledgerline.sources.sinks import read_table, store_table, write_report
@@ -30,23 +30,23 @@ RECEIVABLES_TABLE = "accounts_receivable"
 
 def load_typed_ledger(gl_clean: DataFrame, path: str) -> DataFrame:
     """Store a cleaned ledger with a dense id in date-then-columns order; return the stored table."""
-    with_ids = assign_dense_ids(gl_clean, id_order(LEDGER_SCHEMA.fieldNames()))
-    return store_table(with_ids, with_id(LEDGER_SCHEMA), path)
+    with dense_ids(gl_clean, id_order(LEDGER_SCHEMA.fieldNames())) as with_ids:
+        return store_table(with_ids, with_id(LEDGER_SCHEMA), path)
 
 
 def load_typed_receivables(ar_clean: DataFrame, path: str) -> DataFrame:
     """Store cleaned receivables with a dense id in invoice-date-then-columns order."""
-    with_ids = assign_dense_ids(ar_clean, id_order(RECEIVABLES_SCHEMA.fieldNames()))
-    return store_table(with_ids, with_id(RECEIVABLES_SCHEMA), path)
+    with dense_ids(ar_clean, id_order(RECEIVABLES_SCHEMA.fieldNames())) as with_ids:
+        return store_table(with_ids, with_id(RECEIVABLES_SCHEMA), path)
 
 
-def standard_reports(gl: DataFrame, ar: DataFrame) -> dict[str, tuple[DataFrame, list]]:
-    """The six standard reports with their row order."""
-    revenue = R.monthly_revenue(gl)
+def standard_reports(gl: DataFrame, ar: DataFrame, summary: DataFrame) -> dict[str, tuple[DataFrame, list]]:
+    """The six standard reports with their row order; ``summary`` is the ledger's monthly summary."""
+    revenue = R.revenue_rows(summary)
     return {
         "monthly_revenue": (revenue, ["month"]),
         "mom_variance": (R.mom_variance(revenue), ["month"]),
-        "rolling_cashflow": (R.rolling_cashflow(R.monthly_net_cash_flow(gl)), ["month"]),
+        "rolling_cashflow": (R.rolling_cashflow(summary.select("month", "net_cash_flow")), ["month"]),
         "expense_breakdown": (R.expense_breakdown(gl), R.expense_report_order()),
         "ar_aging": (R.ar_aging(ar), [bucket_order("aging_bucket")]),
         "top_customers": (R.top_customers(ar), R.top_customer_order()),
@@ -54,11 +54,17 @@ def standard_reports(gl: DataFrame, ar: DataFrame) -> dict[str, tuple[DataFrame,
 
 
 def write_standard_reports(gl: DataFrame, ar: DataFrame, report_dir: str) -> dict[str, str]:
-    """Write the six standard reports as headed CSV files; return their paths."""
+    """Write the six standard reports as headed CSV files; return their paths.
+
+    Revenue, its change and the cash flow come from one summary, which has a row
+    per month and is kept while they are written.
+    """
+    summary = R.monthly_summary(gl).persist()
     paths = {}
-    for name, (df, order) in standard_reports(gl, ar).items():
+    for name, (df, order) in standard_reports(gl, ar, summary).items():
         paths[name] = os.path.join(report_dir, name)
-        write_report(df, paths[name], order)
+        write_report(df, paths[name], order, single_file=name != "expense_breakdown")
+    summary.unpersist()
     return paths
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.functions.aging import bucket_order
 from ledgerline.operators import reports as R
 from ledgerline.operators.cleaning import clean_ledger_mapped, clean_receivables_mapped
 from ledgerline.operators.kpis import headline_kpis
@@ -23,6 +24,7 @@ from ledgerline.schemas import (
     DEFAULT_REVENUE_CODES,
     MAPPED_RECEIVABLES_SCHEMA,
 )
+from ledgerline.sources.sinks import write_report
 
 
 @dataclass
@@ -38,6 +40,21 @@ class Dashboard:
     top_customers: DataFrame
     cleaned: tuple[DataFrame, ...] = ()
 
+    def write(self, folder: str) -> dict[str, str]:
+        """Write the six reports as headed CSV files below ``folder``; return their paths."""
+        orders = {
+            "monthly_revenue": ["month"],
+            "mom_variance": ["month"],
+            "rolling_cashflow": ["month"],
+            "expense_breakdown": R.expense_report_order(),
+            "ar_aging": [bucket_order("aging_bucket")],
+            "top_customers": R.top_customer_order(),
+        }
+        paths = {name: f"{folder}/{name}" for name in orders}
+        for name, order in orders.items():
+            write_report(getattr(self, name), paths[name], order, single_file=name != "expense_breakdown")
+        return paths
+
     def release(self) -> None:
         """Drop the cleaned exports kept for these outputs."""
         for df in self.cleaned:

@@ -312,6 +312,16 @@ EXPENSE_BREAKDOWN_PREVIEW_SQL = f"""WITH {CLEAN_LEDGER_CTE}, b AS (
 SELECT CAST(row_number() OVER (ORDER BY month, total_expense DESC, account_name ASC NULLS FIRST) AS INTEGER) AS position,
        month, account_name, total_expense
 FROM b ORDER BY position LIMIT 20"""
+DEPARTMENT_EXPENSE_BREAKDOWN_SQL = f"""WITH {CLEAN_LEDGER_CTE}
+SELECT strftime(date, '%Y-%m') AS month, department, CAST(sum(debit) AS DECIMAL(18,2)) AS total_expense
+FROM clean_ledger WHERE {_EXP} GROUP BY 1, 2"""
+OVERDUE_BY_DUE_DATE_SQL = f"""WITH {CLEAN_RECEIVABLES_CTE}, late AS (
+  SELECT date_diff('day', due_date, DATE '2026-01-01') AS days, balance_outstanding FROM clean_receivables WHERE {_OPEN}
+)
+SELECT CASE WHEN days IS NULL THEN 'No Due Date' WHEN days <= 30 THEN '0-30 Days' WHEN days <= 60 THEN '31-60 Days'
+            WHEN days <= 90 THEN '61-90 Days' ELSE '90+ Days' END AS aging_bucket,
+       count(*) AS invoice_count, CAST(sum(balance_outstanding) AS DECIMAL(18,2)) AS total_outstanding
+FROM late GROUP BY 1"""
 AR_AGING_SQL = _aging(CLEAN_RECEIVABLES_CTE, "clean_receivables")
 TOP_CUSTOMERS_SQL = _top(CLEAN_RECEIVABLES_CTE, "clean_receivables")
 BATCH_KPIS_SQL = _kpis(CLEAN_LEDGER_CTE, "clean_ledger", CLEAN_RECEIVABLES_CTE, "clean_receivables")
@@ -505,6 +515,8 @@ EXPECTED_SQL = {
     "expense_breakdown": EXPENSE_BREAKDOWN_SQL,
     "expense_breakdown_preview": EXPENSE_BREAKDOWN_PREVIEW_SQL,
     "ar_aging": AR_AGING_SQL,
+    "department_expense_breakdown": DEPARTMENT_EXPENSE_BREAKDOWN_SQL,
+    "overdue_by_due_date": OVERDUE_BY_DUE_DATE_SQL,
     "top_customers": TOP_CUSTOMERS_SQL,
     "batch_kpis": BATCH_KPIS_SQL,
     "variance_direction": VARIANCE_DIRECTION_SQL,

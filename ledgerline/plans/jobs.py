@@ -27,6 +27,8 @@ from ledgerline.operators.cleaning import (
     clean_ledger_mapped as clean_ledger_mapped_rows,
     clean_receivables as clean_receivables_rows,
     clean_receivables_mapped as clean_receivables_mapped_rows,
+    ledger_code,
+    ledger_date,
 )
 from ledgerline.operators.kpis import ledger_kpis
 from ledgerline.operators.loading import export_profile as profile_rows, ledger_date_range as date_range_rows
@@ -41,7 +43,7 @@ from ledgerline.operators.mapping import (
     resolve_mapping,
 )
 from ledgerline.plans import batch as B
-from ledgerline.plans.dashboard import executive_summary as summarise
+from ledgerline.plans.dashboard import Dashboard, executive_summary as summarise
 from ledgerline.schemas import LEDGER_SCHEMA, RECEIVABLES_SCHEMA
 from ledgerline.sources.query import query_tables
 from ledgerline.sources.raw import export_headers, read_export
@@ -92,6 +94,9 @@ GL_RAW_AS_MAPPED = {
     "account_name": None,
 }
 
+# What each export's headers don't tell, by export.
+EXPORT_OVERRIDES = {"gl_export": GL_EXPORT_MAPPING, "gl_export_min": GL_EXPORT_MIN_MAPPING, "ar_export": AR_EXPORT_MAPPING}
+
 # A question a finance team asks of the loaded tables: yearly postings and
 # net amount per department, next to the open receivables of the year.
 DEFAULT_TABLE_SQL = """
@@ -149,10 +154,10 @@ def mapped_receivables(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_receivables_mapped_rows(conformed, reporting_date(spark))
 
 
-def _stored_report(df: DataFrame, name: str, order: list) -> DataFrame:
+def _stored_report(df: DataFrame, name: str, order: list, single_file: bool = True) -> DataFrame:
     """Write a report CSV (replacing the earlier one) and return the report as stored."""
     path = output_dir(df.sparkSession, "reports", name)
-    write_report(df, path, order)
+    write_report(df, path, order, single_file)
     return read_clean_csv(df.sparkSession, path, df.schema)
 
 
@@ -184,7 +189,7 @@ def rolling_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense debits per month and account name (report CSV written)."""
     report = R.expense_breakdown(cleaned_ledger(spark, data_dir))
-    return _stored_report(report, "expense_breakdown", R.expense_report_order())
+    return _stored_report(report, "expense_breakdown", R.expense_report_order(), single_file=False)
 
 
 def expense_breakdown_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +202,16 @@ def expense_mom_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.expense_mom_variance(R.monthly_expense(cleaned_ledger(spark, data_dir)))
 
 
+def department_expense_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense debits per month and department, for cost reviews."""
+    return R.department_expense_breakdown(cleaned_ledger(spark, data_dir))
+
+
+def overdue_by_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open invoices per bucket of days past their due date, for collection follow-up."""
+    return R.overdue_by_due_date(cleaned_receivables(spark, data_dir), reporting_date(spark))
+
+
 def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and revenue account code."""
     return R.revenue_breakdown(cleaned_ledger(spark, data_dir))
@@ -423,14 +438,15 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_mapping_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export and canonical field, the header that supplies it (NULL if none).
 
-    Uses headers only.  Use :func:`ledgerline.operators.mapping.resolve_mapping`
-    to turn a detection into a mapping; it fails on a required field with
-    neither a matching header nor an override.
+    Uses headers only.  Fails, naming the table and the field, when a required
+    field has neither a matching header nor an override in ``EXPORT_OVERRIDES``.
     """
     rows = []
     for kind, names in ((LEDGER, LEDGER_EXPORTS), (RECEIVABLES, RECEIVABLES_EXPORTS)):
         for name in names:
-            found = detect_columns(export_headers(spark, data_dir, name), kind)
+            headers = export_headers(spark, data_dir, name)
+            resolve_mapping(headers, kind, EXPORT_OVERRIDES.get(name), name)
+            found = detect_columns(headers, kind)
             for field in KEYWORDS[kind]:
                 rows.append((name, field, found[field], field in REQUIRED[kind]))
     return spark.createDataFrame(rows, "table_name string, field string, source_column string, required boolean")
@@ -465,8 +481,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Earliest and latest cleaned posting date."""
-    return date_range_rows(cleaned_ledger(spark, data_dir))
+    """Earliest and latest cleaned posting date.
+
+    Repeated rows can't change either, so only dates and codes are read and nothing is shuffled.
+    """
+    raw = read_export(spark, data_dir, "gl_raw").select(ledger_date().alias("date"), ledger_code().alias("code"))
+    return date_range_rows(raw.where("date is not null and code is not null"))
 
 
 def batch_load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -535,20 +555,23 @@ def mapped_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.top_customers(mapped_receivables(spark, data_dir))
 
 
-def _headline_only(board) -> DataFrame:
-    """The headline row alone: it reads each cleaned export once, so nothing is kept."""
+def _delivered(spark: SparkSession, board: Dashboard, name: str) -> DataFrame:
+    """Write the six reports and the headline row from the exports cleaned once; return the stored row."""
+    folder = output_dir(spark, "dashboard", name)
+    board.write(folder)
+    headline = store_table(board.kpis, board.kpis.schema, f"{folder}/headline")
     board.release()
-    return board.kpis
+    return headline
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the gl_export and ar_export pair."""
+    """Headline figures of the gl_export and ar_export pair; leaves the six reports under ``dashboard/``."""
     gl = conformed_export(spark, data_dir, "gl_export", LEDGER, GL_EXPORT_MAPPING)
     ar = conformed_export(spark, data_dir, "ar_export", RECEIVABLES, AR_EXPORT_MAPPING)
-    return _headline_only(summarise(gl, ar, as_of=reporting_date(spark)))
+    return _delivered(spark, summarise(gl, ar, as_of=reporting_date(spark)), "executive_summary")
 
 
 def executive_summary_ledger_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of gl_export_min alone; receivables stand in as empty."""
+    """Headline figures of gl_export_min alone; its receivables reports have their columns and no rows."""
     gl = conformed_export(spark, data_dir, "gl_export_min", LEDGER, GL_EXPORT_MIN_MAPPING)
-    return _headline_only(summarise(gl, None, as_of=reporting_date(spark)))
+    return _delivered(spark, summarise(gl, None, as_of=reporting_date(spark)), "executive_summary_ledger_only")

@@ -23,6 +23,10 @@ _CSV_OPTIONS = {
 }
 
 
+# A text no cell holds.  As the reader's NULL text it keeps "" and an empty cell apart.
+_NO_CELL = "\u0001"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a headed CSV, replacing the earlier one.
 
@@ -34,10 +38,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
-def write_report(df: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write a small report as one CSV file, rows in report order."""
+def write_report(df: DataFrame, path: str, order_by: list | None = None, single_file: bool = True) -> None:
+    """Write a report as CSV, rows in report order.
+
+    Without ``single_file``, meant for reports that grow with free text such as
+    account names, each sorted partition is a file of its own.
+    """
     out = df.orderBy(*order_by) if order_by else df
-    write_csv(out.coalesce(1), path)
+    write_csv(out, path, single_file)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -52,6 +60,7 @@ def read_clean_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
         spark.read.schema(schema)
         .options(**_CSV_OPTIONS)
         .option("multiLine", "true")
+        .option("nullValue", _NO_CELL)  # an empty cell is NULL, a quoted empty one is empty text
         .option("mode", "FAILFAST")
         .csv(path)
     )

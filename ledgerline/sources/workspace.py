@@ -58,3 +58,10 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
             raise RuntimeError(f"set {OUTPUT_DIR_CONF} to a folder shared by the cluster")
         spark.conf.set(OUTPUT_DIR_CONF, root)
     return os.path.join(root, *parts)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, in whatever store it lies."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

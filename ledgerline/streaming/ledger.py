@@ -5,17 +5,17 @@ in micro-batches and gives the same result as cleaning the whole export at
 once:
 
 * a raw row repeating one from any earlier batch is removed, through the
-  native stateful ``dropDuplicates`` (state in the checkpoint; use the
-  RocksDB state store provider at scale);
+  native stateful ``dropDuplicates``, whose state is kept on disk by the
+  RocksDB state store and in the checkpoint;
 * back-dated postings are never dropped as late: there is no watermark on
   the posting date, and monthly totals are kept for every month;
 * each micro-batch writes its output to a folder named after the batch id,
   replacing that folder, so a batch replayed after a restart overwrites its
   own earlier attempt instead of doubling rows.
 
-The stream carries three branches of the same rows: rows rejected by a
-row-level rule, the first occurrence of every other raw row (stateful), and
-every arrival of those rows.  Per batch, arrivals minus first occurrences are
+The stream carries two branches of the same rows: every arrival, tagged if a
+row-level rule rejects it, and the first occurrence of every other raw row
+(stateful).  Per batch, arrivals minus first occurrences are
 the duplicates, which go to the quarantine with the other rejects.
 """
 
@@ -26,7 +26,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerline.operators import reports as R
 from ledgerline.operators.audits import repeat_rows
@@ -37,13 +37,30 @@ from ledgerline.sources.raw import normalise_missing
 _FIRST = "first"
 _ARRIVAL = "arrival"
 _RULE = "rule"
+FILES_PER_BATCH = 200
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw ledger export files of ``source_dir`` as a stream of text rows, missing cells NULL."""
-    reader = spark.readStream.schema(GL_RAW_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state lies on disk; a checkpoint made with another state store keeps it."""
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)
+
+
+def read_ledger_stream(spark: SparkSession, source_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Raw ledger export files of ``source_dir`` as a stream of text rows, missing cells NULL.
+
+    A micro-batch takes at most ``files_per_batch`` files, so a backlog is worked off in steps.
+    """
+    reader = spark.readStream.schema(GL_RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     return normalise_missing(reader.parquet(source_dir).select(*GL_RAW_COLUMNS))
 
 
@@ -52,13 +69,11 @@ def _row_rule() -> Column:
 
 
 def tagged_rows(raw: DataFrame) -> DataFrame:
-    """Union of rule rejects, first occurrences (stateful) and all arrivals, with a tag."""
+    """Union of all arrivals, rule rejects among them, and first occurrences (stateful), with a tag."""
     ruled = raw.withColumn("_reason", _row_rule())
-    rejected = ruled.filter(F.col("_reason").isNotNull()).withColumn("_tag", F.lit(_RULE))
-    kept = ruled.filter(F.col("_reason").isNull())
-    firsts = kept.dropDuplicates(GL_RAW_COLUMNS).withColumn("_tag", F.lit(_FIRST))
-    arrivals = kept.withColumn("_tag", F.lit(_ARRIVAL))
-    return rejected.unionByName(firsts).unionByName(arrivals)
+    arrivals = ruled.withColumn("_tag", F.when(F.col("_reason").isNull(), _ARRIVAL).otherwise(_RULE))
+    firsts = ruled.filter(F.col("_reason").isNull()).dropDuplicates(GL_RAW_COLUMNS).withColumn("_tag", F.lit(_FIRST))
+    return arrivals.unionByName(firsts)
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,7 +113,7 @@ def clean_ledger_stream(
 
     writer = tagged_rows(raw).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, raw.sparkSession)
 
 
 def read_stream_table(spark: SparkSession, table_dir: str, schema=LEDGER_SCHEMA) -> DataFrame:
@@ -132,4 +147,4 @@ def monthly_revenue_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _start(writer, raw.sparkSession)
