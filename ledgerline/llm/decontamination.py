@@ -13,7 +13,7 @@ All steps are DataFrame expressions.  The benchmark's seeds are broadcast after
 a check of their number, so the corpus is read once and only hits are shuffled;
 a larger benchmark is joined by shuffling.
 
-Words are compared after lower-casing and without punctuation at their ends.
+Words are compared in lower case and without punctuation.
 Defined results: null and empty texts have no words and match nothing; an item
 with fewer words than the window is too short to tell a leak from chance and is
 never matched; repeated rows are reported once per id and rows without an id
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.words import words_of
 
-#: 1: the word counts for the hash, 0: it is ignored
+#: 1: the word counts for the hash, 0: it is ignored; every mask begins and ends with 1
 MASKS = ("1101100101", "1011001101", "1110010011")
 SPAN = len(MASKS[0])
 #: seeds of a benchmark that are broadcast at most; each takes about 150 bytes
@@ -36,7 +36,7 @@ _AT = [f"__w{k}" for k in range(SPAN)]
 
 
 def _word_hashes(text: Column) -> Column:
-    bare = F.regexp_replace(F.lower(text), r"(?<!\S)\p{Punct}++|\p{Punct}++(?!\S)", "")
+    bare = F.regexp_replace(F.lower(text), r"\p{Punct}++", "")
     return F.transform(words_of(bare), lambda w: F.xxhash64(w))
 
 
@@ -56,6 +56,11 @@ def _seeds() -> Column:
     )
 
 
+def _ends() -> Column:
+    """Hash of a window's first and last word, which every mask counts."""
+    return F.xxhash64(_AT[0], _AT[-1])
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -78,12 +83,16 @@ def contaminated(
         _windows(benchmark, item_id_col, item_text_col)
         .select(
             F.col("__id").alias("__item"), F.col("__pos").alias("__item_pos"),
-            F.array(*_AT).alias("__item_window"), F.explode(_seeds()).alias("__seed"),
+            F.array(*_AT).alias("__item_window"), F.explode(_seeds()).alias("__seed"), _ends().alias("__ends"),
         )
     )
+    windows = _windows(docs, id_col, text_col)
     if seeds.count() <= MAX_BROADCAST_SEEDS:
+        # most windows are ruled out by their ends, before the three seeds are made
+        ends = seeds.select("__ends").distinct()
+        windows = windows.withColumn("__ends", _ends()).join(F.broadcast(ends), "__ends", "left_semi").drop("__ends")
         seeds = F.broadcast(seeds)
-    windows = _windows(docs, id_col, text_col).select("*", F.explode(_seeds()).alias("__seed"))
+    windows = windows.select("*", F.explode(_seeds()).alias("__seed"))
     same = [
         F.when(F.col(name) == F.get("__item_window", F.lit(k)), F.col("__item_pos") + k) for k, name in enumerate(_AT)
     ]
