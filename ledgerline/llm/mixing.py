@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import word_count
 
 RESULT_COLUMNS = ["size", "source_size", "target", "taken", "repeats", "first_word", "words_taken"]
-DOCUMENTS_PER_SHARD = 20_000
+DOCUMENTS_PER_SHARD = 2_000
 
 
 def cycled(*weights: float) -> Callable[[Sequence[str | None]], list[float]]:
