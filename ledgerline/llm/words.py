@@ -16,7 +16,7 @@ def words_of(text: Column) -> Column:
     parts = F.split(F.coalesce(text, F.lit("")), r"\s+")
     # only white space at an end of the text, or no text at all, leaves an empty part
     ends = F.concat(F.substring(text, 1, 1), F.substring(text, -1, 1))
-    return F.when(ends.rlike(r"^\S"), F.when(ends.rlike(r"\S$"), parts).otherwise(F.array_remove(parts, ""))).otherwise(
+    return F.when(ends.rlike(r"^\S"), F.when(ends.rlike(r"\S\z"), parts).otherwise(F.array_remove(parts, ""))).otherwise(
         F.array_remove(parts, "")
     )
 
