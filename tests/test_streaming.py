@@ -62,3 +62,11 @@ def test_monthly_revenue_stream_updates_closed_months(spark, tmp_path):
     got = sorted(rows(spark.read.parquet(published)))
     assert got == [("2021-01", Decimal("7.00"), 1), ("2024-03", Decimal("200.00"), 2)]
     assert got == sorted(rows(monthly_revenue(clean_ledger(all_rows(spark)))))
+
+
+def test_monthly_revenue_stream_resumes_from_its_checkpoint(spark, tmp_path):
+    source, published, ckpt = (str(tmp_path / n) for n in ("src", "pub", "ckpt"))
+    for i in range(len(BATCHES)):  # the job stops after each arrival
+        land(spark, source, i)
+        monthly_revenue_stream(read_ledger_stream(spark, source), published, ckpt).awaitTermination()
+    assert sorted(rows(spark.read.parquet(published))) == [("2021-01", Decimal("7.00"), 1), ("2024-03", Decimal("200.00"), 2)]
