@@ -80,25 +80,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document: counts and a digest of the fixed patterns' spans, and all spans."""
-    docs = _table(spark, folder, "documents")
-    found = credentials.find_credentials(docs)
-    place = F.struct("start", "kind_order", F.concat_ws(":", "kind", "start", "end").alias("span"))
-    fixed = F.col("kind") != "mixed"
-    count = lambda kind: F.count_if(F.col("kind") == kind).alias(f"n_{kind}")
-    joined = lambda spans: F.array_join(F.transform(F.sort_array(spans), lambda s: s["span"]), ",")
-    per_document = found.groupBy(F.col("doc_id").alias("of")).agg(
-        *[count(kind) for kind in credentials.PATTERNS],
-        joined(F.collect_list(F.when(fixed, place))).alias("base"),
-        joined(F.collect_list(place)).alias("spans"),
-        F.count_if(F.col("verdict") == "live").alias("n_live"),
-    )
-    number = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
-    return docs.select("doc_id").join(per_document, F.col("doc_id") == F.col("of"), "left").select(
+    docs = _table(spark, folder, "documents").withColumn("row", simhash.row_key("doc_id", "text"))
+    found = credentials.find_credentials(docs, id_col="row")
+    span = F.struct("start", "kind_order", F.concat_ws(":", "kind", "start", "end").alias("span"), "kind", "verdict")
+    # a set, since repeated rows report the same spans
+    per_row = found.groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("found"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: s["span"]), ",")
+    count = lambda field, value: F.size(F.filter("found", lambda s: s[field] == value)).cast("long")
+    return docs.select("doc_id", "row").join(per_row, "row", "left").withColumn(
+        "found", F.coalesce("found", F.array().cast(per_row.schema["found"].dataType))
+    ).select(
         "doc_id",
-        *[number(f"n_{kind}") for kind in credentials.PATTERNS],
-        F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
-        F.coalesce("spans", F.lit("")).alias("spans"),
-        number("n_live"),
+        *[count("kind", kind).alias(f"n_{kind}") for kind in credentials.PATTERNS],
+        F.sha2(joined(F.filter("found", lambda s: s["kind"] != "mixed")), 256).alias("base_sha256"),
+        joined(F.col("found")).alias("spans"),
+        count("verdict", "live").alias("n_live"),
     )
 
 
