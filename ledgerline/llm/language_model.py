@@ -1,19 +1,28 @@
-"""Text quality by an interpolated modified Kneser-Ney model.
+"""Text quality by an interpolated modified Kneser-Ney model of word pairs.
 
-The model learns from trusted text which character sequences are usual, and a
-document's perplexity says how unusual it is.  Characters are mapped to a small
-alphabet of classes (letters, accented letters, capitals, digits, punctuation),
-and the model has four-character sequences.  Their number is bounded by the
-alphabet, so the counts of any amount of trusted text fit one table that is
-summed in shards, turned into probabilities, and broadcast for scoring.
+The model learns from trusted text which words follow each other, and a
+document's perplexity says how unusual its text is.  Its counts grow with the
+trusted text, so they stay in tables that are sharded by key and are never
+gathered in one place.
 
-Usual perplexity differs between languages, so the threshold is a quantile of
-the trusted documents' perplexities in each language.
+A pair's log probability is a sum: what its two words contribute on their own
+(probability of the second, weight for falling back from the first), and a
+correction if the pair was seen in training.  So one table maps the hash of
+each known word and pair to what it adds, and one join of that table with the
+corpus's words and pairs gives every document's total.  To keep the join small,
+each task groups the documents it reads in chunks and sends each word or pair
+of a chunk once, with the numbers of the documents that hold it.
+
+A fifth of the trusted texts, by hash, is held out of the counts.  A language's
+threshold is a quantile of their perplexities, as texts that were counted look
+more usual than new ones.
 
 Defined results: null and empty texts have no perplexity and aren't kept; a
-null language is a language of its own; a language without trusted documents
-takes the threshold over all of them; repeated rows are scored alike; without
-trusted text nothing is above a threshold; an empty table gives an empty result.
+null language is a language of its own; a language without held-out texts takes
+the threshold over all of them; repeated rows are scored alike; without trusted
+text nothing is above a threshold; an empty table gives an empty result.
+Documents should come from a stored table, as a task that is run again must
+read them in the same order.
 """
 
 from __future__ import annotations
@@ -21,89 +30,168 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.llm.staging import stage
 
-ORDER = 4
-ALPHABET = 48
+#: stands before and after each text
+EDGE = 1
+#: words and documents of one chunk
+CHUNK_WORDS, CHUNK_DOCS = 2_000_000, 30_000
 #: trusted ids that are broadcast at most; more are joined by shuffling
 MAX_BROADCAST_IDS = 2_000_000
+_REMEMBERED = 1_000_000
+
+
+class _WordHashes(dict):
+    """Hash of each word, remembered up to a fixed number."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def word_hashes(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
+    """Hashes of a text's words in lower case, and the edge mark at the end."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
+    return np.array([*[hashes[w] for w in words], EDGE], dtype=np.uint64)
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each pair of word hashes; :func:`_pair_key` gives the same."""
+    return (first << np.uint64(1) | first >> np.uint64(63)) ^ second
+
+
+def _pair_key(first: str, second: str) -> Column:
+    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(F.col(second))
+
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[np.ndarray]]]:
+    """Documents (without their text) and their word hashes, some at a time."""
+    hashes, docs, words, size = _WordHashes(), [], [], 0
+    for batch in batches:
+        for doc in batch.to_pylist():
+            words.append(word_hashes(doc.pop("text"), hashes))
+            docs.append(doc)
+            size += len(words[-1])
+            if size >= CHUNK_WORDS or len(docs) >= CHUNK_DOCS:
+                yield docs, words
+                docs, words, size = [], [], 0
+    if docs:
+        yield docs, words
 
-def _classes() -> np.ndarray:
-    """Class of each code point."""
-    points = np.arange(0x110000)
-    classes = 36 + points % 12  # letters with accents and all other characters, spread over 12 classes
-    classes[:128] = 30  # control characters and rare punctuation
-    classes[ord("a") : ord("z") + 1] = np.arange(26)
-    classes[ord("A") : ord("Z") + 1] = 26
-    classes[[i for i in range(0xC0, 0xDF) if i != 0xD7]] = 26
-    classes[ord("0") : ord("9") + 1] = 27
-    classes[ord(" ")] = 28
-    classes[ord("\n")] = 29
-    for i, group in enumerate((".", ",", ";:?", "'\"()-")):
-        classes[[ord(c) for c in group]] = 31 + i
-    classes[ord("!")] = 35
-    return classes.astype(np.int32)
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts ``keys``, and where each run of equal ones begins, with the end of the last."""
+    order = np.argsort(keys)
+    return order, np.concatenate(([0], np.flatnonzero(np.diff(keys[order])) + 1, [len(keys)]))
 
-_CLASSES = _classes()
 
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """a, b, n: how often word b follows word a in the column ``text``."""
 
-def sequences(text: str | None) -> np.ndarray:
-    """Numbers of all four-class sequences of a text, which begins after line breaks."""
-    points = np.frombuffer(("\n" * (ORDER - 1) + (text or "")).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    classes = _CLASSES[points]
-    numbers = classes[: len(classes) - ORDER + 1].copy()
-    for k in range(1, ORDER):
-        numbers = numbers * ALPHABET + classes[k : len(classes) - ORDER + 1 + k]
-    return numbers
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words in _chunks(batches):
+            second, first = np.concatenate(words), np.concatenate([np.roll(w, 1) for w in words])
+            order, starts = _grouped(pair_keys(first, second))
+            one = order[starts[:-1]]
+            yield pa.RecordBatch.from_pydict({"a": first[one].view(np.int64), "b": second[one].view(np.int64), "n": np.diff(starts)})
 
+    return texts.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """One order's probabilities from its counts and the order below; the last axis is the predicted class."""
-    n1, n2, n3, n4 = (max(int((counts == k).sum()), 1) for k in range(1, 5))
+
+def discounts(counts: Row) -> list[float]:
+    """What modified Kneser-Ney takes off counts of 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(counts[f"n{k}"] or 0, 1) for k in range(1, 5))
     base = n1 / (n1 + 2 * n2)
-    discounts = np.clip([0, 1 - 2 * base * n2 / n1, 2 - 3 * base * n3 / n2, 3 - 4 * base * n4 / n3], 0.05, [1, 1, 2, 3])
-    discounts[0] = 0
-    taken = discounts[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True)
-    passed_on = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
-    return (counts - taken) / np.maximum(total, 1) + passed_on * lower
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Natural log of the model's probability of each sequence's last class, from the sequences' counts."""
-    orders = [counts.reshape((ALPHABET,) * ORDER)]
-    while orders[0].ndim > 1:  # lower orders count the different classes that come before
-        orders.insert(0, (orders[0] > 0).sum(axis=0))
-    chances = np.full(ALPHABET, 1 / ALPHABET)
-    for order in orders:
-        chances = _interpolated(order, chances)
-    return np.log(chances).astype(np.float32).ravel()
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log probabilities from every whole text of ``trusted``."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(ALPHABET**ORDER, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(total, sequences(text), 1)
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"sequence": found, "n": total[found]})
+    raw = [1 - 2 * base * n2 / n1, 2 - 3 * base * n3 / n2, 3 - 4 * base * n4 / n3]
+    return [float(np.clip(d, 0.05, k - 0.05)) for k, d in enumerate(raw, 1)]
+
+
+def _taken(n: str, amounts: list[float]) -> Column:
+    return F.when(F.col(n) == 1, amounts[0]).when(F.col(n) == 2, amounts[1]).otherwise(amounts[2])
 
+
+def train(texts: DataFrame) -> tuple[DataFrame, float]:
+    """What each known word and pair adds to a text's log probability (key, value), and what every word adds.
+
+    The probability of b after a is that of the pair, discounted, plus the
+    fallback weight of a times the probability of b by how many different words
+    it follows; the latter falls back to an equal chance for every word.
+    """
+    how_many = lambda n: [F.count_if(F.col(n) == k).alias(f"n{k}") for k in range(1, 5)]
+    pairs = stage(count_pairs(texts), "word-pairs")
+    off = discounts(pairs.agg(*how_many("n")).first())
+    first = pairs.groupBy(F.col("a").alias("word")).agg(F.sum("n").alias("total"), F.sum(_taken("n", off)).alias("off"))
+    second = pairs.groupBy(F.col("b").alias("word")).agg(F.count(F.lit(1)).alias("follows"))
+    words = stage(first.join(second, "word"), "words")
+
+    seen = words.agg(*how_many("follows"), F.count(F.lit(1)).alias("words"), F.sum("follows").alias("pairs")).first()
+    off_word, n_pairs = discounts(seen), max(seen["pairs"] or 0, 1)
+    passed_on = words.agg(F.sum(_taken("follows", off_word))).first()[0] or n_pairs
+    unknown = passed_on / n_pairs / (seen["words"] + 1)
+    known = words.select(
+        "word", "total", (F.col("off") / F.col("total")).alias("fallback"),
+        ((F.col("follows") - _taken("follows", off_word)) / n_pairs + unknown).alias("chance"),
+    )
+    joined = pairs.join(known.select(F.col("word").alias("a"), "total", "fallback"), "a").join(
+        known.select(F.col("word").alias("b"), "chance"), "b"
+    )
+    alone = F.col("fallback") * F.col("chance")
+    correction = F.log1p((F.col("n") - _taken("n", off)) / F.col("total") / alone)
+    values = joined.select(_pair_key("a", "b").alias("key"), correction.alias("value")).unionByName(
+        known.select(F.col("word").alias("key"), F.log(alone / unknown).alias("value"))
+    )
+    return values, float(np.log(unknown))
+
+
+def perplexities(docs: DataFrame, values: DataFrame, every_word: float) -> DataFrame:
+    """id, lang, held_out and perplexity of each document (id, lang, held_out, text)."""
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        for number, (docs, words) in enumerate(_chunks(batches)):
+            chunk = (task << 32) + number
+            second, first = np.concatenate(words), np.concatenate([np.roll(w, 1) for w in words])
+            holder = np.repeat(np.arange(len(docs), dtype=np.int16), [len(w) for w in words])
+            keys = np.concatenate([second, pair_keys(first, second)])
+            order, starts = _grouped(keys)
+            holders = np.concatenate([holder, holder])[order]
+            about = [doc | {"n": len(w)} for doc, w in zip(docs, words)]
+            # one row tells of each document, the others of each word or pair
+            yield _rows(np.arange(len(docs)) + (chunk << 16), chunk, np.arange(len(docs), dtype=np.int16), np.arange(len(docs) + 1), about)
+            for i in range(0, len(starts) - 1, 100_000):
+                part = starts[i : i + 100_001]
+                yield _rows(keys[order[part[:-1]]].view(np.int64), chunk, holders[part[0] : part[-1]], part - part[0], None)
+
+    about = docs.drop("text").schema
+    kind = pa.struct([*_arrow_fields(docs.drop("text")), pa.field("n", pa.int32())])
+
+    def _rows(keys: np.ndarray, chunk: int, holders: np.ndarray, starts: np.ndarray, told: list[dict] | None) -> pa.RecordBatch:
+        held = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(holders, pa.int16()))
+        told = pa.nulls(len(keys), kind) if told is None else pa.array(told, kind)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), chunk)), held, told], ["key", "chunk", "docs", "about"])
+
+    fields = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in about)
+    sent = docs.mapInArrow(uses, f"key long, chunk long, docs array<smallint>, about struct<{fields},n:int>")
+    added = F.when(F.col("about").isNull(), F.col("value"))
     summed = (
-        trusted.select(F.col(text_col).alias("text")).mapInPandas(count, "sequence long, n long")
-        .groupBy("sequence").agg(F.sum("n").alias("n")).toPandas()
+        sent.join(values, "key", "left").where("value is not null or about is not null")
+        .select("chunk", F.explode("docs").alias("doc"), added.alias("value"), "about")
+        .groupBy("chunk", "doc").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"), F.max("about").alias("about"))
     )
-    counts = np.zeros(ALPHABET**ORDER, dtype=np.int64)
-    counts[summed["sequence"].to_numpy(dtype=np.int64)] = summed["n"].to_numpy(dtype=np.int64)
-    return log_probabilities(counts)
+    perplexity = F.exp(-F.col("value") / F.col("about.n") - every_word)
+    return summed.select("about.*", F.when(F.col("about.n") > 1, perplexity).alias("perplexity")).drop("n")
+
+
+def _arrow_fields(df: DataFrame) -> list[pa.Field]:
+    return list(df.limit(0).toArrow().schema)
 
 
 def judge_quality(
@@ -121,23 +209,14 @@ def judge_quality(
     ids = trusted_ids.select(F.col(id_col).alias("__trusted")).where("__trusted is not null").distinct()
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
-    narrow = docs.select(F.col(id_col).alias("id"), F.col(language_col).alias("lang"), F.col(text_col).alias("text"))
-    table = docs.sparkSession.sparkContext.broadcast(train(narrow.join(ids, F.col("id") == F.col("__trusted"), "left_semi")))
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        logs = table.value
-        for batch in batches:
-            values = [float(np.exp(-logs[sequences(t)].mean(dtype=float))) if t else None for t in batch.pop("text")]
-            yield batch.assign(perplexity=pd.Series(values, dtype=float, index=batch.index))
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = stage(narrow.mapInPandas(score, f"id {kind}, lang string, perplexity double"), "perplexities")
-    scored = scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None).cast("double")))
-    trusted = scored.join(ids, F.col("id") == F.col("__trusted"), "left_semi")
+    held_out = (F.pmod(F.xxhash64(text_col), F.lit(5)) == 0).alias("held_out")
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(language_col).alias("lang"), held_out, F.col(text_col).alias("text"))
+    trusted = lambda rows: rows.join(ids, F.col("id") == F.col("__trusted"), "left_semi")
+    scored = stage(perplexities(narrow, *train(trusted(narrow.where("not held_out")))), "perplexities")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
-    by_language = trusted.groupBy(F.col("lang").alias("__lang")).agg(at.alias("__own"))
-    overall = trusted.agg(at.alias("__all"))
-    judged = scored.join(by_language, F.col("lang").eqNullSafe(F.col("__lang")), "left").join(F.broadcast(overall))
+    fresh = trusted(scored.where("held_out"))
+    by_language = fresh.groupBy(F.col("lang").alias("__lang")).agg(at.alias("__own"))
+    judged = scored.join(by_language, F.col("lang").eqNullSafe(F.col("__lang")), "left").join(F.broadcast(fresh.agg(at.alias("__all"))))
     threshold = F.coalesce("__own", "__all", F.lit(float("inf")))
     return judged.select(
         F.col("id").alias(id_col), F.col("lang").alias(language_col), "perplexity", threshold.alias("threshold"),
