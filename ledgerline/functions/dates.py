@@ -35,6 +35,9 @@ _SHAPES = {
     "d-MMM-yyyy": r"^[0-9]+-\p{L}+-[0-9]+$",
     "MMMM d, yyyy": r"^\p{L}+ [0-9]+, [0-9]+$",
     "MMM d, yyyy": r"^\p{L}+ [0-9]+, [0-9]+$",
+    # two-digit years, which mean 20yy, are read only where a caller asks for them
+    "M/d/yy": r"^[0-9]+/[0-9]+/[0-9]{2}$",
+    "d/M/yy": r"^[0-9]+/[0-9]+/[0-9]{2}$",
 }
 
 # An ISO date, a space and a time of day, as some packages export postings.

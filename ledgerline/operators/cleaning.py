@@ -193,7 +193,7 @@ def clean_receivables(raw: DataFrame, as_of: dt.date) -> DataFrame:
 LEDGER_DEDUP_KEYS = ["posted_at", "account_code", "debit", "credit", "net_amount", "account_name", "department"]
 
 
-def parse_ledger_mapped(conformed: DataFrame) -> DataFrame:
+def parse_ledger_mapped(conformed: DataFrame, date_formats: list[str] | None = None) -> DataFrame:
     """Typed mapped-ledger values, date still carrying its time, before deduplication.
 
     ``conformed`` holds canonical field names (see ``conform_export``).  An
@@ -202,7 +202,7 @@ def parse_ledger_mapped(conformed: DataFrame) -> DataFrame:
     """
     fields = set(conformed.columns)
     parsed = {
-        "posted_at": parse_date_time(F.col("date")),
+        "posted_at": parse_date_time(F.col("date"), date_formats),
         "account_code": code_upper(F.col("account_code")),
         "debit": parse_currency_amount(F.col("debit")),
         "credit": parse_currency_amount(F.col("credit")),
@@ -216,10 +216,11 @@ def parse_ledger_mapped(conformed: DataFrame) -> DataFrame:
     return require_fields(typed, ["posted_at"]).select(*LEDGER_DEDUP_KEYS)
 
 
-def clean_ledger_mapped(conformed: DataFrame) -> DataFrame:
+def clean_ledger_mapped(conformed: DataFrame, date_formats: list[str] | None = None) -> DataFrame:
     """Mapped-clean a ledger export: parse, drop dateless rows, then remove rows
-    equal in all seven cleaned values (time of day included), then drop the time."""
-    typed = dedup_cleaned(parse_ledger_mapped(conformed), LEDGER_DEDUP_KEYS)
+    equal in all seven cleaned values (time of day included), then drop the time.
+    ``date_formats`` replaces the written date forms that are tried."""
+    typed = dedup_cleaned(parse_ledger_mapped(conformed, date_formats), LEDGER_DEDUP_KEYS)
     return typed.select(
         F.to_date(F.col("posted_at")).alias("date"), *[c for c in MAPPED_LEDGER_SCHEMA.fieldNames() if c != "date"]
     )
@@ -230,7 +231,7 @@ def clean_ledger_mapped(conformed: DataFrame) -> DataFrame:
 RECEIVABLES_DEDUP_KEYS = ["invoiced_at", "customer_name", "amount_due", "amount_paid", "status"]
 
 
-def parse_receivables_mapped(conformed: DataFrame) -> DataFrame:
+def parse_receivables_mapped(conformed: DataFrame, date_formats: list[str] | None = None) -> DataFrame:
     """Typed mapped-receivables values before deduplication, invoice time still attached.
 
     Unmapped amount paid is 0 and unmapped status is ``Open``.  Rows without a
@@ -238,7 +239,7 @@ def parse_receivables_mapped(conformed: DataFrame) -> DataFrame:
     """
     fields = set(conformed.columns)
     parsed = {
-        "invoiced_at": parse_date_time(F.col("invoice_date")),
+        "invoiced_at": parse_date_time(F.col("invoice_date"), date_formats),
         "customer_name": clean_title(F.col("customer_name")),
         "amount_due": parse_currency_amount(F.col("amount_due")),
     }
@@ -252,8 +253,8 @@ def parse_receivables_mapped(conformed: DataFrame) -> DataFrame:
     return require_fields(typed, ["invoiced_at", "amount_due"]).select(*RECEIVABLES_DEDUP_KEYS)
 
 
-def clean_receivables_mapped(conformed: DataFrame, as_of: dt.date) -> DataFrame:
+def clean_receivables_mapped(conformed: DataFrame, as_of: dt.date, date_formats: list[str] | None = None) -> DataFrame:
     """Mapped-clean a receivables export, deduplicating after cleaning, ageing at ``as_of``."""
-    typed = dedup_cleaned(parse_receivables_mapped(conformed), RECEIVABLES_DEDUP_KEYS)
+    typed = dedup_cleaned(parse_receivables_mapped(conformed, date_formats), RECEIVABLES_DEDUP_KEYS)
     dated = with_balance_outstanding(typed.withColumn("invoice_date", F.to_date(F.col("invoiced_at"))))
     return with_days_outstanding(dated, as_of).select(*MAPPED_RECEIVABLES_SCHEMA.fieldNames())

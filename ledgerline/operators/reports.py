@@ -125,6 +125,21 @@ def revenue_rows(summary: DataFrame) -> DataFrame:
     return summary.filter(F.col("transaction_count") > 0).select("month", "total_revenue", "transaction_count")
 
 
+def monthly_results(summary: DataFrame, *keys: str) -> DataFrame:
+    """month, total_revenue, total_expenses, net_cash_flow of a :func:`monthly_summary`; a sum without postings is 0.
+
+    ``keys`` are further columns the summary is grouped by.
+    """
+    amount = lambda name: F.coalesce(name, F.lit(0)).cast(MONEY)
+    return summary.select(
+        *keys,
+        "month",
+        amount("total_revenue").alias("total_revenue"),
+        amount("total_expense").alias("total_expenses"),
+        amount("net_cash_flow").alias("net_cash_flow"),
+    )
+
+
 # ---------------------------------------------------------------- windows
 
 def _by_month() -> Window:

@@ -38,6 +38,7 @@ class Dashboard:
     expense_breakdown: DataFrame
     ar_aging: DataFrame
     top_customers: DataFrame
+    monthly_results: DataFrame
     cleaned: tuple[DataFrame, ...] = ()
 
     def write(self, folder: str) -> dict[str, str]:
@@ -73,9 +74,12 @@ def executive_summary(
     expense_codes: list[str] | None = None,
     as_of: dt.date | None = None,
     threshold: int | float = AR_FOLLOW_UP_THRESHOLD,
+    date_formats: list[str] | None = None,
 ) -> Dashboard:
     """Clean the conformed exports once and derive every dashboard output.
 
+    ``date_formats`` replaces the written date forms that are tried, in their order.
+
     Fails when no revenue code is given.  With no expense codes the expense
     total is 0 and the breakdown is empty.
     """
@@ -84,11 +88,12 @@ def executive_summary(
     if not revenue_codes:
         raise ValueError("at least one revenue account code is needed")
     spark = gl_conformed.sparkSession
-    gl = clean_ledger_mapped(gl_conformed).persist(StorageLevel.MEMORY_AND_DISK)
+    gl = clean_ledger_mapped(gl_conformed, date_formats).persist(StorageLevel.MEMORY_AND_DISK)
     if ar_conformed is None:
         ar = empty_receivables(spark)
     else:
-        ar = clean_receivables_mapped(ar_conformed, as_of or dt.date.today()).persist(StorageLevel.MEMORY_AND_DISK)
+        ar = clean_receivables_mapped(ar_conformed, as_of or dt.date.today(), date_formats)
+        ar = ar.persist(StorageLevel.MEMORY_AND_DISK)
     summary = R.monthly_summary(gl, revenue_codes, expense_codes)
     revenue = R.revenue_rows(summary)
     return Dashboard(
@@ -99,5 +104,6 @@ def executive_summary(
         expense_breakdown=R.expense_breakdown(gl, expense_codes),
         ar_aging=R.ar_aging(ar),
         top_customers=R.top_customers(ar),
+        monthly_results=R.monthly_results(summary),
         cleaned=(gl, ar),
     )

@@ -500,6 +500,86 @@ RECEIVABLES_CLEANING_AUDIT_SQL = _audit(
     RECEIVABLES_QUARANTINE_SQL, CLEAN_RECEIVABLES_CTE, "clean_receivables", "ar_raw", "no_amount"
 )
 
+INCOME_STATEMENT_SQL = f"""WITH {CLEAN_LEDGER_CTE}, posted AS (
+  SELECT strftime(date, '%Y-%m') AS month, 'Revenue' AS section, account_code, credit AS amount FROM clean_ledger WHERE {_REV}
+  UNION ALL
+  SELECT strftime(date, '%Y-%m'), 'Expenses', account_code, debit FROM clean_ledger WHERE {_EXP}
+), lines AS (
+  SELECT month, section, account_code, sum(amount) AS amount FROM posted GROUP BY ALL
+  UNION ALL
+  SELECT month, s.section, 'All', coalesce(sum(amount) FILTER (WHERE posted.section = s.section), 0)
+  FROM posted, (VALUES ('Revenue'), ('Expenses')) s(section) GROUP BY month, s.section
+  UNION ALL
+  SELECT month, 'Profit', 'All', sum(CASE section WHEN 'Revenue' THEN amount ELSE -amount END) FROM posted GROUP BY month
+)
+SELECT a.month, a.section, a.account_code, CAST(a.amount AS DECIMAL(18,2)) AS amount, CAST(sum(b.amount) AS DECIMAL(18,2)) AS year_to_date
+FROM lines a JOIN lines b
+  ON a.section = b.section AND a.account_code = b.account_code AND left(a.month, 4) = left(b.month, 4) AND b.month <= a.month
+GROUP BY a.month, a.section, a.account_code, a.amount"""
+
+REVENUE_RECONCILIATION_SQL = f"""WITH {CLEAN_LEDGER_CTE}, {CLEAN_RECEIVABLES_CTE}, both_sides AS (
+  SELECT strftime(date, '%Y-%m') AS month, 0 AS n, 0 AS invoiced, credit AS booked FROM clean_ledger WHERE {_REV}
+  UNION ALL
+  SELECT strftime(invoice_date, '%Y-%m'), 1, amount_due, 0 FROM clean_receivables
+)
+SELECT month, CAST(sum(n) AS BIGINT) AS invoice_count, CAST(sum(invoiced) AS DECIMAL(18,2)) AS invoiced,
+       CAST(sum(booked) AS DECIMAL(18,2)) AS booked_revenue, CAST(sum(invoiced) - sum(booked) AS DECIMAL(18,2)) AS difference
+FROM both_sides GROUP BY month"""
+
+REVENUE_DECLINE_RUNS_SQL = f"""WITH mom AS ({MOM_VARIANCE_SQL}), placed AS (
+  SELECT *, row_number() OVER (ORDER BY month) AS place FROM mom
+), runs AS (
+  SELECT *, place - row_number() OVER (ORDER BY month) AS run FROM placed WHERE mom_variance < 0
+)
+SELECT min(month) AS first_month, max(month) AS last_month, count(*) AS months, arg_min(prev_month_revenue, month) AS revenue_before,
+       arg_max(total_revenue, month) AS revenue_after, CAST(sum(mom_variance) AS DECIMAL(18,2)) AS revenue_change
+FROM runs GROUP BY run HAVING count(*) >= 3"""
+
+CUSTOMER_STATEMENTS_SQL = f"""WITH {CLEAN_RECEIVABLES_CTE}
+SELECT customer_name, invoice_date, invoice_number, due_date, balance_outstanding,
+       CAST(sum(balance_outstanding) OVER (PARTITION BY customer_name ORDER BY invoice_date) AS DECIMAL(18,2)) AS running_balance
+FROM clean_receivables WHERE {_OPEN}"""
+
+# words of a name; all but the legal suffix make the company's key
+CUSTOMER_NAME_GROUPS_SQL = f"""WITH {CLEAN_RECEIVABLES_CTE}, names AS (
+  SELECT customer_name, count(*) AS open_invoices, CAST(sum(balance_outstanding) AS DECIMAL(18,2)) AS total_outstanding,
+         list_filter(regexp_split_to_array(lower(customer_name), '[{_WS_CLASS}]+'), lambda w: w <> '') AS words
+  FROM clean_receivables WHERE {_OPEN} AND customer_name IS NOT NULL GROUP BY customer_name
+), companies AS (
+  SELECT *, array_to_string(CASE
+      WHEN len(words) > 1 AND regexp_replace(words[-1], '\\.$', '') IN ('ltd', 'inc', 'llc', 'llp', 'partners') THEN words[:-2]
+      WHEN len(words) > 2 AND words[-2] = '&' AND words[-1] IN ('co', 'co.') THEN words[:-3]
+      ELSE words END, '') AS company
+  FROM names
+)
+SELECT company, customer_name, open_invoices, total_outstanding,
+       CAST(sum(total_outstanding) OVER (PARTITION BY company) AS DECIMAL(18,2)) AS company_outstanding
+FROM companies QUALIFY count(*) OVER (PARTITION BY company) > 1"""
+
+REPEATED_INVOICE_NUMBERS_SQL = f"""WITH {CLEAN_RECEIVABLES_CTE}
+SELECT invoice_number, count(*) AS invoice_count, CAST(sum(balance_outstanding) AS DECIMAL(18,2)) AS total_outstanding,
+       CAST(sum(balance_outstanding) - max(balance_outstanding) AS DECIMAL(18,2)) AS possible_excess
+FROM clean_receivables WHERE {_OPEN} AND invoice_number IS NOT NULL GROUP BY invoice_number HAVING count(*) > 1"""
+
+
+def monthly_results_sql(ctes: str, source: str, revenue: str = _REV, expenses: str = _EXP) -> str:
+    """Revenue, expenses and net per month of the ledger ``source``."""
+    return f"""WITH {ctes}
+SELECT strftime(date, '%Y-%m') AS month, CAST(coalesce(sum(credit) FILTER (WHERE {revenue}), 0) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(coalesce(sum(debit) FILTER (WHERE {expenses}), 0) AS DECIMAL(18,2)) AS total_expenses,
+       CAST(sum(net_amount) AS DECIMAL(18,2)) AS net_cash_flow
+FROM {source} GROUP BY 1"""
+
+
+CLIENT_PORTFOLIO_RESULTS_SQL = " UNION ALL ".join(
+    f"SELECT '{client}' AS client, * FROM ({monthly_results_sql(cte, source)})"
+    for client, cte, source in [
+        ("gl_raw", CLEAN_LEDGER_CTE, "clean_ledger"),
+        ("gl_export", GL_EXPORT_CTE, "mapped_ledger"),
+        ("gl_export_min", GL_EXPORT_MIN_CTE, "mapped_ledger"),
+    ]
+)
+
 # Job name -> SQL stating its result.
 EXPECTED_SQL = {
     "clean_ledger": CLEAN_LEDGER_SQL,
@@ -554,4 +634,11 @@ EXPECTED_SQL = {
     "receivables_quarantine": RECEIVABLES_QUARANTINE_SQL,
     "ledger_cleaning_audit": LEDGER_CLEANING_AUDIT_SQL,
     "receivables_cleaning_audit": RECEIVABLES_CLEANING_AUDIT_SQL,
+    "income_statement": INCOME_STATEMENT_SQL,
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "revenue_decline_runs": REVENUE_DECLINE_RUNS_SQL,
+    "customer_statements": CUSTOMER_STATEMENTS_SQL,
+    "customer_name_groups": CUSTOMER_NAME_GROUPS_SQL,
+    "repeated_invoice_numbers": REPEATED_INVOICE_NUMBERS_SQL,
+    "client_portfolio_results": CLIENT_PORTFOLIO_RESULTS_SQL,
 }

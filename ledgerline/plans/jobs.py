@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.aging import bucket_order
 from ledgerline.operators import audits as A
 from ledgerline.operators import reports as R
+from ledgerline.operators import statements as S
 from ledgerline.operators.cleaning import (
     clean_ledger as clean_ledger_rows,
     clean_ledger_mapped as clean_ledger_mapped_rows,
@@ -44,9 +45,10 @@ from ledgerline.operators.mapping import (
 )
 from ledgerline.plans import batch as B
 from ledgerline.plans.dashboard import Dashboard, executive_summary as summarise
+from ledgerline.plans.portfolio import Client, run_portfolio
 from ledgerline.schemas import LEDGER_SCHEMA, RECEIVABLES_SCHEMA
 from ledgerline.sources.query import query_tables
-from ledgerline.sources.raw import export_headers, read_export
+from ledgerline.sources.raw import export_headers, export_path, read_export
 from ledgerline.sources.sinks import read_clean_csv, read_csv_text, read_table, store_table, write_csv, write_report
 from ledgerline.sources.snapshot import reload_receivables
 from ledgerline.sources.workspace import output_dir
@@ -212,6 +214,36 @@ def overdue_by_due_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.overdue_by_due_date(cleaned_receivables(spark, data_dir), reporting_date(spark))
 
 
+def income_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue and expense lines per month with totals, profit and year-to-date figures."""
+    return S.income_statement(cleaned_ledger(spark, data_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices issued against revenue booked per month, to find months where the two exports disagree."""
+    return S.revenue_reconciliation(R.monthly_revenue(cleaned_ledger(spark, data_dir)), cleaned_receivables(spark, data_dir))
+
+
+def revenue_decline_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more declining revenue months, as an early warning."""
+    return S.revenue_decline_runs(R.mom_variance(R.monthly_revenue(cleaned_ledger(spark, data_dir))))
+
+
+def customer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each open invoice with its customer's running balance, for payment reminders."""
+    return S.customer_statements(cleaned_receivables(spark, data_dir))
+
+
+def customer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one company among open invoices, which split it in customer rankings."""
+    return S.customer_name_groups(cleaned_receivables(spark, data_dir))
+
+
+def repeated_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice numbers on several open invoices, whose balance may be counted more than once."""
+    return S.repeated_invoice_numbers(cleaned_receivables(spark, data_dir))
+
+
 def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and revenue account code."""
     return R.revenue_breakdown(cleaned_ledger(spark, data_dir))
@@ -575,3 +607,13 @@ def executive_summary_ledger_only(spark: SparkSession, data_dir: str) -> DataFra
     """Headline figures of gl_export_min alone; its receivables reports have their columns and no rows."""
     gl = conformed_export(spark, data_dir, "gl_export_min", LEDGER, GL_EXPORT_MIN_MAPPING)
     return _delivered(spark, summarise(gl, None, as_of=reporting_date(spark)), "executive_summary_ledger_only")
+
+
+def client_portfolio_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly results of every client, each ledger export being one client's."""
+    clients = [
+        Client("gl_raw", export_path(data_dir, "gl_raw"), fixed_headers=True),
+        Client("gl_export", export_path(data_dir, "gl_export"), GL_EXPORT_MAPPING),
+        Client("gl_export_min", export_path(data_dir, "gl_export_min"), GL_EXPORT_MIN_MAPPING),
+    ]
+    return run_portfolio(spark, clients, output_dir(spark, "portfolio"))[0]
