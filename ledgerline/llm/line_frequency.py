@@ -2,9 +2,11 @@
 
 Navigation bars, licence notices and other boilerplate show up as lines that
 many documents of one host share.  Lines are normalised and hashed, and the
-distinct documents that carry each are counted per host.  A line above the
-limits is removed from every document but the first one that carries it, so
-no text vanishes from the corpus altogether.  A document that loses more than
+distinct documents that carry each are counted per host.  Passages, which are
+lines of at least 20 words, don't recur by chance: they are counted over all
+hosts, and few copies are enough.  A line above the limits is removed from every
+document but the first one that carries it and passes the base rules, so that a
+copy of it stays.  A document that loses more than
 half of its characters this way is depleted and rejected, as is one that fails
 the base rules: fewer than 50 words, or more than half of its words inside
 repeated three-word windows.
@@ -31,6 +33,7 @@ from ledgerline.llm.words import words_of
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 RESULT_COLUMNS = [*STATISTICS, "removed_chars", "base_failed", "kept", "clean_text"]
 MIN_WORDS = 50
+PASSAGE_WORDS = 20
 
 
 def _windows(words: Column) -> Column:
@@ -84,26 +87,37 @@ def _normal_lines(text: Column) -> Column:
 
 
 def _line_keys(text: Column) -> Column:
-    """Hash and length of each normalised line that isn't empty."""
+    """Hash and length of each normalised line that isn't empty, and whether it is a passage."""
+    passage = rf"^\s*+(?:\S++\s++){{{PASSAGE_WORDS - 1}}}\S"
     return F.transform(
         F.array_remove(_normal_lines(text), ""),
-        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars")),
+        lambda x: F.struct(F.xxhash64(x).alias("line"), F.length(x).alias("chars"), x.rlike(passage).alias("passage")),
     )
 
 
-def frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
-    """Lines carried by more than ``max_documents`` distinct texts and that share of their host's documents.
+def _scope(line: Column) -> Column:
+    """Where a line's documents are counted: its host, or null for a passage, which is counted over all hosts."""
+    return F.when(~line["passage"], F.col("__host"))
 
-    ``lines`` has __host, __text, __id and __lines of each document.
+
+def frequent_lines(lines: DataFrame, max_documents: int, max_share: float, max_passage_documents: int) -> DataFrame:
+    """Lines above the limits, with their __scope and the first document that carries them.
+
+    A passage is in more than ``max_passage_documents`` distinct texts of the
+    corpus, another line in more than ``max_documents`` distinct texts and
+    that share of its host's documents.  ``lines`` has __host, __text, __id,
+    __failed and __lines of each document.
     """
-    hosts = lines.groupBy("__host").agg(F.count(F.lit(1)).alias("__host_docs"))
+    hosts = lines.groupBy(F.col("__host").alias("__scope")).agg(F.count(F.lit(1)).alias("__host_docs"))
+    passage = F.col("__scope").isNull()
+    first = F.coalesce(F.min(F.when(~F.col("__failed"), F.col("__id"))), F.min("__id"))
     counts = (
-        lines.select("__host", "__text", "__id", F.explode("__lines.line").alias("__line"))
-        .groupBy("__host", "__line")
-        .agg(F.count_distinct("__text").alias("__docs"), F.min("__id").alias("__first"))
-        .where(F.col("__docs") > max_documents)
+        lines.select("__host", "__text", "__id", "__failed", F.explode("__lines").alias("__l"))
+        .groupBy(_scope(F.col("__l")).alias("__scope"), F.col("__l.line").alias("__line"))
+        .agg(F.count_distinct("__text").alias("__docs"), first.alias("__first"))
+        .where(F.col("__docs") > F.when(passage, max_passage_documents).otherwise(max_documents))
     )
-    return counts.join(hosts, "__host").where(F.col("__docs") > max_share * F.col("__host_docs"))
+    return counts.join(hosts, "__scope", "left").where(passage | (F.col("__docs") > max_share * F.col("__host_docs")))
 
 
 def screen_documents(
@@ -113,8 +127,9 @@ def screen_documents(
     host_col: str = "source",
     max_documents: int = 20,
     max_share: float = 0.001,
+    max_passage_documents: int = 6,
 ) -> DataFrame:
-    """Judge every document by the base rules and by the lines it shares with its host.
+    """Judge every document by the base rules, the lines it shares with its host and the passages it shares with any.
 
     Returns the input columns with the statistics, ``removed_chars``,
     ``base_failed``, ``kept`` and ``clean_text`` (the text without the lines
@@ -123,6 +138,7 @@ def screen_documents(
     docs = docs.drop(*RESULT_COLUMNS)
     key = F.xxhash64(id_col, host_col, text_col)
     texts = docs.select(F.col(id_col).alias("__id"), F.col(host_col).alias("__host"), F.col(text_col).alias("__text"), key.alias("__of"))
+    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stage(
         with_text_statistics(texts, "__text").select(
             F.monotonically_increasing_id().alias("__number"),
@@ -135,16 +151,21 @@ def screen_documents(
         ),
         "text-statistics",
     )
-    frequent = frequent_lines(measured, max_documents, max_share).select("__host", "__line", "__first")
+    judged = measured.withColumn("__failed", base_failed)
+    frequent = frequent_lines(judged, max_documents, max_share, max_passage_documents).select(
+        F.coalesce("__scope", F.lit(0)).alias("__scope"), "__line", "__first"
+    )
     removed = (
         measured.select("__number", "__id", "__host", F.explode("__lines").alias("__l"))
-        .select("__number", "__id", "__host", F.col("__l.line").alias("__line"), F.col("__l.chars").alias("__chars"))
-        .join(frequent, ["__host", "__line"])
+        .select(
+            "__number", "__id", F.coalesce(_scope(F.col("__l")), F.lit(0)).alias("__scope"),
+            F.col("__l.line").alias("__line"), F.col("__l.chars").alias("__chars"),
+        )
+        .join(frequent, ["__scope", "__line"])
         .where(~F.col("__id").eqNullSafe(F.col("__first")))
         .groupBy("__number")
         .agg(F.collect_set("__line").alias("__removed"), F.sum("__chars").alias("removed_chars"))
     )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     gone = F.coalesce("removed_chars", F.lit(0)).cast("long")
     verdicts = (
         measured.join(removed, "__number", "left")
