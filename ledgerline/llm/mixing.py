@@ -3,15 +3,16 @@
 A mix takes a set number of tokens from each source.  Documents of a source are
 laid out in seeded random order and the line is cut into blocks of equal token
 count.  Blocks are allocated to the sources by highest quotient (target over 1,
-3, 5, ...), which gives each source a whole number of blocks per shard.  The
-seed then picks the blocks: a run of neighbours on the line, which is a random
-sample of documents as the order is random, and which cuts at most the two
-documents at its ends.  A source that is asked for more than it holds is gone
-through again.
+3, 5, ...), which gives each source a whole number of blocks; a source whose
+target is below one block gives just its target.  The seed then picks where to
+begin: a run of neighbours on the line, which is a random sample of documents as
+the order is random, and which cuts at most the two documents at its ends.  A
+source that is asked for more than it holds is gone through again.
 
-Shards are slices of the corpus by a hash of the id, so that no source, however
-large, has to be laid out in one task.  Only token sums per source go through a
-single task.
+A large source is cut into shards by a hash of the id, so that it doesn't have to
+be laid out in one task.  Each shard gives its share of the source's tokens, and
+the shares add up to the whole.  Only token sums per source go through a single
+task.
 
 Defined results: a null text has no tokens and is never taken; a null source is
 a source of its own, last in order; repeated rows are separate documents; an
@@ -75,6 +76,14 @@ def sainte_lague(targets: Sequence[float], seats: int) -> list[int]:
     return given
 
 
+def granted_tokens(targets: np.ndarray, block_tokens: int) -> np.ndarray:
+    """Tokens that each source gives: whole blocks, or the target itself where it is below one block."""
+    small = targets < block_tokens
+    shared = np.where(small, 0.0, targets)
+    blocks = sainte_lague(shared.tolist(), round(shared.sum() / block_tokens))
+    return np.where(small, np.round(targets), np.array(blocks) * block_tokens)
+
+
 def mix_sources(
     docs: DataFrame,
     weigh: Callable[[Sequence[str | None]], list[float]],
@@ -93,10 +102,9 @@ def mix_sources(
     the corpus's tokens.  Result columns: size (words), source_size, target (the
     source's), taken (words taken, repeats counted), repeats (times the whole
     text is taken), first_word and words_taken (a part taken besides, as a run
-    of words that may go around the end of the text).
+    of words that may go around the end of the text).  ``shards`` is the number
+    of shards of every source; by default it follows from the source's size.
     """
-    if shards is None:
-        shards = -(-docs.count() // DOCUMENTS_PER_SHARD) or 1
     measured = docs.drop(*RESULT_COLUMNS).withColumns(
         {
             "size": word_count(F.col(text_col)),
@@ -104,7 +112,18 @@ def mix_sources(
             "__order": F.xxhash64(F.col(id_col), F.lit(seed)),
         }
     )
-    measured = measured.withColumn("__shard", F.pmod("__order", F.lit(shards)).cast("int"))
+    if shards is None:
+        # only sources of several shards are listed, so the list stays short
+        large = (
+            measured.groupBy(F.col("__source").alias("__large")).agg(F.count(F.lit(1)).alias("__docs"))
+            .where(F.col("__docs") > DOCUMENTS_PER_SHARD)
+            .select("__large", F.ceil(F.col("__docs") / DOCUMENTS_PER_SHARD).alias("__shards"))
+        )
+        measured = measured.join(F.broadcast(large), F.col("__source").eqNullSafe(F.col("__large")), "left").drop("__large")
+    else:
+        measured = measured.withColumn("__shards", F.lit(shards))
+    of_source = F.coalesce("__shards", F.lit(1))
+    measured = measured.withColumn("__shard", F.pmod("__order", of_source).cast("int")).drop("__shards")
     cells = measured.groupBy("__source", "__shard").agg(F.sum("size").alias("cell"))
 
     def set_targets(sources: pd.DataFrame) -> pd.DataFrame:
@@ -112,31 +131,30 @@ def mix_sources(
         sources = sources.iloc[order].reset_index(drop=True)
         sizes = sources["source_size"].to_numpy(dtype=float)
         weights = np.array(weigh(sources["s"].tolist()), dtype=float)
-        return sources.assign(place=range(len(sources)), target=capped_targets(sizes, weights, total_share * sizes.sum(), max_repeats))
-
-    def set_quotas(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("place", ignore_index=True)
-        wanted = shard["target"] * shard["cell"] / shard["source_size"].clip(lower=1)
-        quota = sainte_lague(wanted.tolist(), round(wanted.sum() / block_tokens))
-        return shard.assign(blocks=quota).drop(columns="place")
+        targets = capped_targets(sizes, weights, total_share * sizes.sum(), max_repeats)
+        granted = np.minimum(granted_tokens(targets, block_tokens), np.floor(sizes * max_repeats))
+        return sources.assign(target=targets, granted=granted.astype("int64"))
 
     targets = (
         cells.groupBy(F.col("__source").alias("s")).agg(F.sum("cell").alias("source_size"))
-        .groupBy().applyInPandas(set_targets, "s string, source_size long, place int, target double")
+        .groupBy().applyInPandas(set_targets, "s string, source_size long, target double, granted long")
     )
+    # rounding the running total, not each share, makes the shares add up; decimals, as the product may exceed a long
+    so_far = F.sum("cell").over(Window.partitionBy("s").orderBy("of"))
+    given = lambda tokens: F.expr(f"cast(granted as decimal(19, 0)) * ({tokens}) div greatest(source_size, 1)")
     quotas = (
         cells.join(targets, F.col("__source").eqNullSafe(F.col("s")))
-        .select("s", F.col("__shard").alias("of"), "cell", "source_size", "place", "target")
-        .groupBy("of").applyInPandas(set_quotas, "s string, of int, cell long, source_size long, target double, blocks long")
+        .select("s", F.col("__shard").alias("of"), "cell", "source_size", "target", "granted")
+        .withColumn("so_far", so_far)
+        .select("s", "of", "cell", "source_size", "target", (given("so_far") - given("so_far - cell")).alias("__run"))
     )
     line = Window.partitionBy("__source", "__shard").orderBy("__order", "size")
     laid = measured.withColumn("__end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
     joined = laid.join(quotas, F.col("__source").eqNullSafe(F.col("s")) & (F.col("__shard") == F.col("of")))
 
-    run = F.least(F.col("blocks") * block_tokens, F.floor(F.col("cell") * F.lit(max_repeats)))
     blocks_on_line = F.greatest(F.floor(F.col("cell") / block_tokens), F.lit(1))
     start = F.pmod(F.xxhash64("s", "of", F.lit(seed)), blocks_on_line) * block_tokens
-    placed = joined.withColumns({"__run": run, "__from": start}).withColumns(
+    placed = joined.withColumn("__from", start).withColumns(
         {
             "repeats": F.when(F.col("cell") > 0, F.floor(F.col("__run") / F.col("cell"))).otherwise(0).cast("long"),
             "__rest": F.when(F.col("cell") > 0, F.col("__run") % F.col("cell")).otherwise(0),
@@ -155,7 +173,7 @@ def mix_sources(
             "first_word": first.cast("long"),
             "taken": (F.col("repeats") * F.col("size") + ahead + around).cast("long"),
         }
-    ).drop("__source", "__order", "__shard", "__end", "s", "of", "cell", "blocks", "__run", "__from", "__rest", "__begin")
+    ).drop("__source", "__order", "__shard", "__end", "s", "of", "cell", "__run", "__from", "__rest", "__begin")
 
 
 def taken_texts(mixed: DataFrame, text_col: str = "text") -> DataFrame:
