@@ -5,9 +5,10 @@ spaced seed is a mask over a window of neighbouring words that ignores some
 positions: two windows that differ only there have equal hashes.  Every window
 of the benchmark and of the corpus is hashed under each mask and the hashes are
 joined.  Each hit is then verified: corpus and benchmark words are compared at
-every position of the window, and positions that agree are gathered along the
-alignment.  A document is contaminated by an item if the agreeing positions
-make up enough of the item's words.
+every position of the window.  Added or missing words shift the rest of an item,
+so positions that agree are gathered over neighbouring alignments.  A document is
+contaminated by an item if these positions make up enough of the item's words, or
+if they hold a long excerpt of it, however small a part of the item that is.
 
 All steps are DataFrame expressions.  The benchmark's seeds are broadcast after
 a check of their number, so the corpus is read once and only hits are shuffled;
@@ -22,7 +23,7 @@ not at all; empty tables give an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.words import words_of
@@ -32,6 +33,8 @@ MASKS = ("1101100101", "1011001101", "1110010011")
 SPAN = len(MASKS[0])
 #: seeds of a benchmark that are broadcast at most; each takes about 150 bytes
 MAX_BROADCAST_SEEDS = 500_000
+#: words in a row that may differ inside an excerpt; no mask ignores more
+MAX_GAP = 2
 _AT = [f"__w{k}" for k in range(SPAN)]
 
 
@@ -61,6 +64,17 @@ def _ends() -> Column:
     return F.xxhash64(_AT[0], _AT[-1])
 
 
+def _longest_excerpt(positions: Column) -> Column:
+    """Most positions, out of sorted ones, that follow each other with small gaps."""
+    state = lambda last, run, best: F.struct(last.alias("last"), run.alias("run"), best.alias("best"))
+
+    def extend(acc: Column, at: Column) -> Column:
+        run = F.when(at - acc["last"] <= MAX_GAP + 1, acc["run"] + 1).otherwise(1)
+        return state(at, run, F.greatest(acc["best"], run))
+
+    return F.aggregate(positions, state(F.lit(-SPAN), F.lit(0), F.lit(0)), extend, lambda acc: acc["best"])
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -69,12 +83,14 @@ def contaminated(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
+    min_excerpt: int = 20,
 ) -> DataFrame:
-    """Pairs of a document and a benchmark item whose text it holds.
+    """Pairs of a document and a benchmark item whose text, or a long excerpt of it, it holds.
 
     Columns: the two ids, first_word (where the item would begin in the
     document, by words), matched_words, item_words and overlap (their
-    quotient, at least ``min_overlap``).
+    quotient, at least ``min_overlap`` unless the document holds an excerpt of
+    ``min_excerpt`` matching words).
     """
     items = benchmark.select(
         F.col(item_id_col).alias("__item"), F.size(_word_hashes(F.col(item_text_col))).alias("__item_words")
@@ -99,17 +115,25 @@ def contaminated(
     hits = windows.join(seeds, "__seed").select(
         "__id", "__item", (F.col("__pos") - F.col("__item_pos")).alias("first_word"), F.array_compact(F.array(*same)).alias("__same")
     )
-    verified = (
-        hits.select("__id", "__item", "first_word", F.explode("__same").alias("__at"))
-        .distinct()
-        .groupBy("__id", "__item", "first_word")
-        .agg(F.count(F.lit(1)).alias("matched_words"))
+    verified = hits.select("__id", "__item", "first_word", F.explode("__same").alias("__at")).distinct()
+    # alignments no farther apart than the item is long belong to one copy of it
+    along = Window.partitionBy("__id", "__of").orderBy("first_word")
+    apart = F.col("first_word") - F.lag("first_word").over(along) > F.col("__item_words")
+    copies = (
+        verified.join(items, F.col("__id").isNotNull() & verified["__item"].eqNullSafe(items["__item"]))
+        .select("__id", verified["__item"].alias("__of"), "first_word", "__at", "__item_words")
+        .withColumn("__apart", F.when(apart, 1).otherwise(0))
+        .withColumn("__copy", F.sum("__apart").over(along))
+        .groupBy("__id", "__of", "__copy", "__item_words")
+        .agg(F.sort_array(F.collect_set("__at")).alias("__matched"), F.mode("first_word", True).alias("first_word"))
+        .withColumn("matched_words", F.size("__matched").cast("long"))
     )
     overlap = F.col("matched_words") / F.col("__item_words")
+    leaks = copies.where((overlap >= min_overlap) | (_longest_excerpt(F.col("__matched")) >= min_excerpt)).select(
+        "__id", "__of", "first_word", "matched_words", "__item_words", overlap.alias("overlap")
+    )
     best = (
-        verified.join(items, F.col("__id").isNotNull() & verified["__item"].eqNullSafe(items["__item"]))
-        .select("__id", verified["__item"].alias("__of"), "first_word", "matched_words", "__item_words", overlap.alias("overlap"))
-        .where(F.col("overlap") >= min_overlap)
+        leaks
         .groupBy("__id", "__of")
         .agg(F.max(F.struct("overlap", (-F.col("first_word")).alias("before"), "matched_words", "__item_words")).alias("b"))
     )
