@@ -15,9 +15,10 @@ a check of their number, so the corpus is read once and only hits are shuffled;
 a larger benchmark is joined by shuffling.
 
 Words are compared in lower case and without punctuation.
+An item shorter than the window is matched only word for word.
 Defined results: null and empty texts have no words and match nothing; an item
-with fewer words than the window is too short to tell a leak from chance and is
-never matched; repeated rows are reported once per id and rows without an id
+of fewer than 6 words is too short to tell a leak from chance and is never
+matched; repeated rows are reported once per id and rows without an id
 not at all; empty tables give an empty result.
 """
 
@@ -33,6 +34,8 @@ MASKS = ("1101100101", "1011001101", "1110010011")
 SPAN = len(MASKS[0])
 #: seeds of a benchmark that are broadcast at most; each takes about 150 bytes
 MAX_BROADCAST_SEEDS = 500_000
+#: words of the shortest item that is matched
+MIN_ITEM_WORDS = 6
 #: words in a row that may differ inside an excerpt; no mask ignores more
 MAX_GAP = 2
 _AT = [f"__w{k}" for k in range(SPAN)]
@@ -43,9 +46,11 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words_of(bare), lambda w: F.xxhash64(w))
 
 
-def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """__id, __pos and the window's word hashes, one row for each full window."""
-    hashed = docs.select(F.col(id_col).alias("__id"), _word_hashes(F.col(text_col)).alias("__h"))
+def _windows(docs: DataFrame, id_col: str, text_col: str, padding: int = 0) -> DataFrame:
+    """__id, __pos and the window's word hashes, one row for each full window; nulls pad the end of the text."""
+    nulls = F.array_repeat(F.lit(None).cast("long"), padding)
+    words = _word_hashes(F.col(text_col))
+    hashed = docs.select(F.col(id_col).alias("__id"), (F.concat(words, nulls) if padding else words).alias("__h"))
     full = hashed.where(F.size("__h") >= SPAN).withColumn("__n", F.size("__h") - SPAN + 1)
     shifted = [F.slice("__h", F.lit(k + 1), F.col("__n")).alias(name) for k, name in enumerate(_AT)]
     positions = F.sequence(F.lit(0), F.col("__n") - 1).alias("__pos")
@@ -64,6 +69,28 @@ def _ends() -> Column:
     return F.xxhash64(_AT[0], _AT[-1])
 
 
+def _short_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_id_col: str, item_text_col: str) -> DataFrame | None:
+    """Places of items shorter than the window that documents hold word for word; None if there are no such items."""
+    begin = lambda words: F.xxhash64(*words[:MIN_ITEM_WORDS])
+    items = (
+        benchmark.select(F.col(item_id_col).alias("__of"), _word_hashes(F.col(item_text_col)).alias("__words"))
+        .where(F.size("__words").between(MIN_ITEM_WORDS, SPAN - 1))
+        .withColumn("__begin", begin([F.get("__words", F.lit(k)) for k in range(SPAN)]))
+    )
+    if items.isEmpty():
+        return None
+    windows = _windows(docs, id_col, text_col, padding=SPAN - MIN_ITEM_WORDS).where(F.col("__id").isNotNull())
+    n = F.size("__words")
+    return (
+        windows.withColumn("__begin", begin(_AT)).join(items, "__begin")
+        .where(F.slice(F.array(*_AT), F.lit(1), n) == F.col("__words"))
+        .select(
+            "__id", "__of", F.col("__pos").alias("first_word"), n.cast("long").alias("matched_words"),
+            n.alias("__item_words"), F.lit(1.0).alias("overlap"),
+        )
+    )
+
+
 def _longest_excerpt(positions: Column) -> Column:
     """Most positions, out of sorted ones, that follow each other with small gaps."""
     state = lambda last, run, best: F.struct(last.alias("last"), run.alias("run"), best.alias("best"))
@@ -132,8 +159,9 @@ def contaminated(
     leaks = copies.where((overlap >= min_overlap) | (_longest_excerpt(F.col("__matched")) >= min_excerpt)).select(
         "__id", "__of", "first_word", "matched_words", "__item_words", overlap.alias("overlap")
     )
+    short = _short_leaks(docs, benchmark, id_col, text_col, item_id_col, item_text_col)
     best = (
-        leaks
+        (leaks if short is None else leaks.unionByName(short))
         .groupBy("__id", "__of")
         .agg(F.max(F.struct("overlap", (-F.col("first_word")).alias("before"), "matched_words", "__item_words")).alias("b"))
     )
