@@ -34,6 +34,8 @@ STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 RESULT_COLUMNS = [*STATISTICS, "removed_chars", "base_failed", "kept", "clean_text"]
 MIN_WORDS = 50
 PASSAGE_WORDS = 20
+#: shorter lines may recur by chance in a large host, so they must also reach a share of its documents
+GENERIC_CHARS = 40
 
 
 def _windows(words: Column) -> Column:
@@ -104,9 +106,9 @@ def frequent_lines(lines: DataFrame, max_documents: int, max_share: float, max_p
     """Lines above the limits, with their __scope and the first document that carries them.
 
     A passage is in more than ``max_passage_documents`` distinct texts of the
-    corpus, another line in more than ``max_documents`` distinct texts and
-    that share of its host's documents.  ``lines`` has __host, __text, __id,
-    __failed and __lines of each document.
+    corpus, another line in more than ``max_documents`` distinct texts of its
+    host and, if it is short, in more than ``max_share`` of the host's documents.
+    ``lines`` has __host, __text, __id, __failed and __lines of each document.
     """
     hosts = lines.groupBy(F.col("__host").alias("__scope")).agg(F.count(F.lit(1)).alias("__host_docs"))
     passage = F.col("__scope").isNull()
@@ -114,10 +116,11 @@ def frequent_lines(lines: DataFrame, max_documents: int, max_share: float, max_p
     counts = (
         lines.select("__host", "__text", "__id", "__failed", F.explode("__lines").alias("__l"))
         .groupBy(_scope(F.col("__l")).alias("__scope"), F.col("__l.line").alias("__line"))
-        .agg(F.count_distinct("__text").alias("__docs"), first.alias("__first"))
+        .agg(F.count_distinct("__text").alias("__docs"), first.alias("__first"), F.max("__l.chars").alias("__chars"))
         .where(F.col("__docs") > F.when(passage, max_passage_documents).otherwise(max_documents))
     )
-    return counts.join(hosts, "__scope", "left").where(passage | (F.col("__docs") > max_share * F.col("__host_docs")))
+    by_count = passage | (F.col("__chars") >= GENERIC_CHARS)
+    return counts.join(hosts, "__scope", "left").where(by_count | (F.col("__docs") > max_share * F.col("__host_docs")))
 
 
 def screen_documents(
