@@ -7,7 +7,9 @@ carries the best score and its number of pieces from left to right.  Ties go to
 the piece that begins first, as in the tokenizer.  A character that no piece
 covers costs the lowest score less 10 and counts as its UTF-8 bytes.
 
-Pieces never cross a space, so a text's count is the sum over its
+The counts are those of a tokenizer that splits at each space, so pieces never
+cross one, and pieces made of several spaces never match: in a run of spaces,
+each further space is a token.  A text's count is the sum over its
 space-separated words, and each task remembers the counts of words it has seen,
 up to a fixed number.
 
