@@ -16,8 +16,10 @@ from ledgerline.llm import (
     language_model,
     line_frequency,
     mixing,
+    page_text,
     sharding,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -112,3 +114,14 @@ def text_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document."""
     return token_counts.count_tokens(_table(spark, folder, "documents"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    pages = page_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document."""
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"))
