@@ -581,7 +581,65 @@ CLIENT_PORTFOLIO_RESULTS_SQL = " UNION ALL ".join(
 )
 
 # Job name -> SQL stating its result.
+RECEIVABLES_AGING_HISTORY_SQL = f"""
+WITH {CLEAN_RECEIVABLES_CTE}, month_ends AS (
+  SELECT CAST(last_day(m) AS DATE) AS month_end FROM generate_series(DATE '2010-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)
+), owed AS (
+  SELECT month_end, date_diff('day', invoice_date, month_end) AS age,
+         CASE WHEN month_end < greatest(due_date, invoice_date) THEN amount_due
+              WHEN status <> 'Paid' THEN balance_outstanding END AS balance
+  FROM clean_receivables JOIN month_ends ON invoice_date <= month_end
+  WHERE status IN ('Paid', 'Open', 'Overdue', 'Partial')
+)
+SELECT month_end,
+       CASE WHEN age <= 30 THEN '0-30 Days' WHEN age <= 60 THEN '31-60 Days' WHEN age <= 90 THEN '61-90 Days' ELSE '90+ Days' END AS aging_bucket,
+       count(*) AS invoice_count, CAST(sum(balance) AS DECIMAL(18,2)) AS total_outstanding
+FROM owed WHERE balance IS NOT NULL GROUP BY ALL
+"""
+
+_DEFAULT_EXPENSES = "account_code IN ('5000', '5100', '5200', '5300', '5400') AND debit > 0"
+_WORDING = f"regexp_replace(description, '[0-9{_WS_CLASS}]', '', 'g')"
+
+DUPLICATE_PAYMENTS_SQL = f"""
+WITH {CLEAN_LEDGER_CTE}, expenses AS (
+  SELECT account_code, {_WORDING} AS wording, debit, date FROM clean_ledger WHERE {_DEFAULT_EXPENSES}
+), dated AS (
+  SELECT *, date - lag(date) OVER (PARTITION BY account_code, wording, debit ORDER BY date) AS gap FROM expenses
+), grouped AS (
+  SELECT *, count(*) FILTER (gap IS NULL OR gap > 7)
+    OVER (PARTITION BY account_code, wording, debit ORDER BY date, gap DESC NULLS FIRST ROWS UNBOUNDED PRECEDING) AS grp FROM dated
+)
+SELECT account_code, wording, debit, min(date) AS first_date, max(date) AS last_date, count(*) AS postings,
+       CAST(debit * (count(*) - 1) AS DECIMAL(18,2)) AS possible_excess
+FROM grouped GROUP BY account_code, wording, debit, grp HAVING count(*) > 1
+"""
+
+UNUSUAL_AMOUNTS_SQL = f"""
+WITH {CLEAN_LEDGER_CTE}, usual AS (
+  SELECT account_code, quantile_disc(abs(net_amount), 0.5) AS usual_amount FROM clean_ledger WHERE net_amount <> 0 GROUP BY 1
+)
+SELECT date, transaction_id, account_code, description, net_amount, usual_amount
+FROM clean_ledger JOIN usual USING (account_code) WHERE abs(net_amount) > 20 * usual_amount
+"""
+
+UNUSUAL_ACCOUNT_PAIRS_SQL = f"""
+WITH {CLEAN_LEDGER_CTE}, lines AS (
+  SELECT DISTINCT transaction_id, account_code FROM clean_ledger WHERE transaction_id IS NOT NULL
+), counted AS (
+  SELECT * FROM lines WHERE transaction_id IN (SELECT transaction_id FROM lines GROUP BY 1 HAVING count(*) > 1)
+), codes AS (SELECT account_code, count(*) AS n FROM counted GROUP BY 1)
+SELECT x.account_code, y.account_code AS other_code, count(*) AS journals,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT transaction_id) FROM counted) / (CAST(any_value(a.n) AS DOUBLE) * any_value(b.n)) AS lift
+FROM counted x JOIN counted y ON x.transaction_id = y.transaction_id AND x.account_code < y.account_code
+JOIN codes a ON a.account_code = x.account_code JOIN codes b ON b.account_code = y.account_code
+GROUP BY 1, 2
+"""
+
 EXPECTED_SQL = {
+    "receivables_aging_history": RECEIVABLES_AGING_HISTORY_SQL,
+    "duplicate_payments": DUPLICATE_PAYMENTS_SQL,
+    "unusual_amounts": UNUSUAL_AMOUNTS_SQL,
+    "unusual_account_pairs": UNUSUAL_ACCOUNT_PAIRS_SQL,
     "clean_ledger": CLEAN_LEDGER_SQL,
     "clean_receivables": CLEAN_RECEIVABLES_SQL,
     "clean_ledger_mapped": CLEAN_LEDGER_MAPPED_SQL,

@@ -20,7 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.aging import bucket_order
+from ledgerline.operators import anomalies
 from ledgerline.operators import audits as A
+from ledgerline.operators import matching
+from ledgerline.operators import receivables
 from ledgerline.operators import reports as R
 from ledgerline.operators import statements as S
 from ledgerline.operators.cleaning import (
@@ -244,6 +247,30 @@ def repeated_invoice_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.repeated_invoice_numbers(cleaned_receivables(spark, data_dir))
 
 
+def receivables_aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open receivables per age bucket at every month end before the reporting date.
+
+    The export has no payment dates, so payments count as received when due.
+    """
+    until = reporting_date(spark) - dt.timedelta(days=1)
+    return receivables.aging_history(cleaned_receivables(spark, data_dir), until)
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expenses that were probably paid or booked twice within days, with the money at stake."""
+    return matching.duplicate_payments(R.expense_postings(cleaned_ledger(spark, data_dir)))
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings far larger than is usual for their account, such as misplaced decimal points."""
+    return anomalies.unusual_amounts(cleaned_ledger(spark, data_dir))
+
+
+def unusual_account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two accounts are booked in one journal, against what chance suggests."""
+    return anomalies.unusual_account_pairs(cleaned_ledger(spark, data_dir))
+
+
 def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per month and revenue account code."""
     return R.revenue_breakdown(cleaned_ledger(spark, data_dir))

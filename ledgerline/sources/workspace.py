@@ -9,10 +9,12 @@ a fresh temporary folder, since there the driver's disk is the only disk.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.ledgerline.outputDir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
@@ -65,3 +67,27 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+_kept: list[tuple] = []
+
+
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below the checkpoint folder, for results that read it several times.
+
+    A lost executor then costs a re-read and not a recomputation.  The files are
+    removed when the Python process ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/kept/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    _kept.append((target, spark.sparkContext._jsc.hadoopConfiguration()))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@atexit.register
+def _remove_kept() -> None:
+    while _kept:
+        path, settings = _kept.pop()
+        path.getFileSystem(settings).delete(path, True)

@@ -33,6 +33,8 @@ def _norm(v):
         return ("t", v.replace(tzinfo=None))
     if isinstance(v, dt.date):
         return ("d", v)
+    if isinstance(v, list):
+        return ("l", *map(_norm, v))
     return ("s", v)
 
 
