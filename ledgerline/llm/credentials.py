@@ -6,7 +6,8 @@ mix upper case, lower case and digits.  Whether a candidate is a live secret
 cannot be told from its form alone.  Documentation examples are copied by many
 owners; a real credential stays with one.  So the hashes of all candidates are
 counted by distinct repositories and owners over the whole corpus, and each
-candidate is called ``live`` or ``example``.
+candidate is called ``live`` or ``example``: an example stands in many
+repositories, even if one owner has them all or none is known, or with several owners.
 
 Candidates of the three fixed patterns are always reported; the other long
 tokens only where the counts call them live, and never over a fixed pattern's
@@ -26,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import stage
+
 #: kinds in report order: pattern, group that holds the value, least length of the value
 PATTERNS = {
     "assign": (
@@ -74,12 +77,16 @@ def _of_kind(spans: Column, order: int, kind: str) -> Column:
     )
 
 
+def _long_enough(spans: str, least: int) -> Column:
+    return F.filter(spans, lambda s: F.length(s["value"]) >= least)
+
+
 def candidates(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``spans``: every candidate of each whole text."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = docs.withColumns({f"__{kind}": _located(text, p, g) for kind, (p, g, _) in PATTERNS.items()} | {"__mixed": _located(text, MIXED, 0)})
     fixed = [
-        _of_kind(F.filter(f"__{kind}", lambda s, least=least: F.length(s["value"]) >= least), i, kind)
+        _of_kind(_long_enough(f"__{kind}", least), i, kind)
         for i, (kind, (_, _, least)) in enumerate(PATTERNS.items())
     ]
     found = found.withColumn("__fixed", F.concat(*fixed))
@@ -99,6 +106,7 @@ def find_credentials(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     max_owners: int = 2,
+    max_repositories: int = 20,
 ) -> DataFrame:
     """One row per reported candidate.
 
@@ -110,11 +118,12 @@ def find_credentials(
         F.col(id_col).alias("__id"), F.col(repository_col).alias("__repository"), F.col(owner_col).alias("__owner"),
         F.col(text_col).alias("__text"),
     )
-    rows = candidates(narrow, "__text").select("__id", "__repository", "__owner", F.inline("spans"))
+    # stored, so that each text is searched once
+    rows = stage(candidates(narrow, "__text").select("__id", "__repository", "__owner", F.inline("spans")), "credentials")
     holders = rows.groupBy("value_hash").agg(
         F.count_distinct("__repository").alias("repositories"), F.count_distinct("__owner").alias("owners")
     )
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     return (
         rows.join(holders, "value_hash")
         .where((F.col("kind") != "mixed") | live)

@@ -1,17 +1,16 @@
-"""Text quality by an interpolated modified Kneser-Ney model of word pairs.
+"""Text quality by an interpolated modified Kneser-Ney model of neighbouring word pieces.
 
-The model learns from trusted text which words follow each other, and a
-document's perplexity says how unusual its text is.  Its counts grow with the
-trusted text, so they stay in tables that are sharded by key and are never
-gathered in one place.
+The model learns from trusted text which pieces follow each other, and a
+document's perplexity says how unusual its text is.  Pieces come from a public
+vocabulary, so what a piece contributes fits a small table, while the counts of
+pairs grow with the trusted text and stay in tables that are sharded by key.
 
-A pair's log probability is a sum: what its two words contribute on their own
+A pair's log probability is a sum: what its two pieces contribute on their own
 (probability of the second, weight for falling back from the first), and a
-correction if the pair was seen in training.  So one table maps the hash of
-each known word and pair to what it adds, and one join of that table with the
-corpus's words and pairs gives every document's total.  To keep the join small,
-each task groups the documents it reads in chunks and sends each word or pair
-of a chunk once, with the numbers of the documents that hold it.
+correction if the pair was seen in training.  The first part is added where the
+text is read.  The corrections are joined with an index of the corpus's pairs,
+which names the documents of each pair once for a chunk of documents
+(:mod:`ledgerline.llm.pair_index`), and travel back along it.
 
 A fifth of the trusted texts, by hash, is held out of the counts.  A language's
 threshold is a quantile of their perplexities, as texts that were counted look
@@ -21,89 +20,56 @@ Defined results: null and empty texts have no perplexity and aren't kept; a
 null language is a language of its own; a language without held-out texts takes
 the threshold over all of them; repeated rows are scored alike; without trusted
 text nothing is above a threshold; an empty table gives an empty result.
-Documents should come from a stored table, as a task that is run again must
-read them in the same order.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import TaskContext
+import sentencepiece
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from ledgerline.llm.pair_index import index_pairs, sum_back, weight
 from ledgerline.llm.staging import stage
 
-#: stands before and after each text
-EDGE = 1
-#: words and documents of one chunk
-CHUNK_WORDS, CHUNK_DOCS = 2_000_000, 30_000
+PIECE_MODEL = "piece_bpe_32k.model"
 #: trusted ids that are broadcast at most; more are joined by shuffling
 MAX_BROADCAST_IDS = 2_000_000
-_REMEMBERED = 1_000_000
+#: texts whose pairs are counted together before they are shuffled
+COUNTED_TEXTS = 5_000
 
 
-class _WordHashes(dict):
-    """Hash of each word, remembered up to a fixed number."""
+@lru_cache(maxsize=1)
+def _pieces(path: str) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=path)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
 
+def neighbours(texts: list[str | None], path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of its text, first and second piece of every pair; a mark above all pieces stands at both ends of a text."""
+    pieces = _pieces(path)
+    edge = pieces.get_piece_size()
+    found = pieces.encode([(t or "").lower() for t in texts], num_threads=1) if texts else []
+    second = np.fromiter((i for ids in found for i in (*ids, edge)), dtype=np.int64)
+    return np.repeat(np.arange(len(texts)), [len(ids) + 1 for ids in found]), np.roll(second, 1), second
 
-def word_hashes(text: str | None, hashes: dict[bytes, int]) -> np.ndarray:
-    """Hashes of a text's words in lower case, and the edge mark at the end."""
-    words = (text or "").lower().encode("utf-8", "surrogatepass").split()
-    return np.array([*[hashes[w] for w in words], EDGE], dtype=np.uint64)
 
-
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """One number for each pair of word hashes; :func:`_pair_key` gives the same."""
-    return (first << np.uint64(1) | first >> np.uint64(63)) ^ second
-
-
-def _pair_key(first: str, second: str) -> Column:
-    return F.shiftleft(first, 1).bitwiseOR(F.shiftrightunsigned(first, 63)).bitwiseXOR(F.col(second))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[dict], list[np.ndarray]]]:
-    """Documents (without their text) and their word hashes, some at a time."""
-    hashes, docs, words, size = _WordHashes(), [], [], 0
-    for batch in batches:
-        for doc in batch.to_pylist():
-            words.append(word_hashes(doc.pop("text"), hashes))
-            docs.append(doc)
-            size += len(words[-1])
-            if size >= CHUNK_WORDS or len(docs) >= CHUNK_DOCS:
-                yield docs, words
-                docs, words, size = [], [], 0
-    if docs:
-        yield docs, words
-
-
-def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts ``keys``, and where each run of equal ones begins, with the end of the last."""
-    order = np.argsort(keys)
-    return order, np.concatenate(([0], np.flatnonzero(np.diff(keys[order])) + 1, [len(keys)]))
-
-
-def count_pairs(texts: DataFrame) -> DataFrame:
-    """a, b, n: how often word b follows word a in the column ``text``."""
+def count_pairs(texts: DataFrame, path: str) -> DataFrame:
+    """a, b, n: how often piece b follows piece a in the column ``text``."""
+    n_units = _pieces(path).get_piece_size() + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _chunks(batches):
-            second, first = np.concatenate(words), np.concatenate([np.roll(w, 1) for w in words])
-            order, starts = _grouped(pair_keys(first, second))
-            one = order[starts[:-1]]
-            yield pa.RecordBatch.from_pydict({"a": first[one].view(np.int64), "b": second[one].view(np.int64), "n": np.diff(starts)})
+        for batch in batches:
+            for at in range(0, len(batch), COUNTED_TEXTS):
+                _, a, b = neighbours(batch["text"].slice(at, COUNTED_TEXTS).to_pylist(), path)
+                pairs, n = np.unique(a * n_units + b, return_counts=True)
+                yield pa.RecordBatch.from_pydict({"a": (pairs // n_units).astype(np.int32), "b": (pairs % n_units).astype(np.int32), "n": n})
 
-    return texts.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def discounts(counts: Row) -> list[float]:
@@ -118,80 +84,52 @@ def _taken(n: str, amounts: list[float]) -> Column:
     return F.when(F.col(n) == 1, amounts[0]).when(F.col(n) == 2, amounts[1]).otherwise(amounts[2])
 
 
-def train(texts: DataFrame) -> tuple[DataFrame, float]:
-    """What each known word and pair adds to a text's log probability (key, value), and what every word adds.
+def train(texts: DataFrame, path: str) -> tuple[DataFrame, np.ndarray, float]:
+    """What each known pair (a, b, value) and each piece adds to a text's log probability, and what every piece adds.
 
     The probability of b after a is that of the pair, discounted, plus the
-    fallback weight of a times the probability of b by how many different words
-    it follows; the latter falls back to an equal chance for every word.
+    fallback weight of a times the probability of b by how many different pieces
+    it follows; the latter falls back to an equal chance for every piece.
     """
     how_many = lambda n: [F.count_if(F.col(n) == k).alias(f"n{k}") for k in range(1, 5)]
-    pairs = stage(count_pairs(texts), "word-pairs")
+    pairs = stage(count_pairs(texts, path), "piece-pairs")
     off = discounts(pairs.agg(*how_many("n")).first())
-    first = pairs.groupBy(F.col("a").alias("word")).agg(F.sum("n").alias("total"), F.sum(_taken("n", off)).alias("off"))
-    second = pairs.groupBy(F.col("b").alias("word")).agg(F.count(F.lit(1)).alias("follows"))
-    words = stage(first.join(second, "word"), "words")
-
-    seen = words.agg(*how_many("follows"), F.count(F.lit(1)).alias("words"), F.sum("follows").alias("pairs")).first()
-    off_word, n_pairs = discounts(seen), max(seen["pairs"] or 0, 1)
-    passed_on = words.agg(F.sum(_taken("follows", off_word))).first()[0] or n_pairs
-    unknown = passed_on / n_pairs / (seen["words"] + 1)
-    known = words.select(
-        "word", "total", (F.col("off") / F.col("total")).alias("fallback"),
-        ((F.col("follows") - _taken("follows", off_word)) / n_pairs + unknown).alias("chance"),
-    )
-    joined = pairs.join(known.select(F.col("word").alias("a"), "total", "fallback"), "a").join(
-        known.select(F.col("word").alias("b"), "chance"), "b"
-    )
-    alone = F.col("fallback") * F.col("chance")
-    correction = F.log1p((F.col("n") - _taken("n", off)) / F.col("total") / alone)
-    values = joined.select(_pair_key("a", "b").alias("key"), correction.alias("value")).unionByName(
-        known.select(F.col("word").alias("key"), F.log(alone / unknown).alias("value"))
+    first = pairs.groupBy(F.col("a").alias("piece")).agg(F.sum("n").alias("total"), F.sum(_taken("n", off)).alias("off"))
+    second = pairs.groupBy(F.col("b").alias("piece")).agg(F.count(F.lit(1)).alias("follows"))
+    pieces = stage(first.join(second, "piece"), "pieces")
+
+    seen = pieces.agg(*how_many("follows"), F.count(F.lit(1)).alias("pieces"), F.sum("follows").alias("pairs")).first()
+    off_piece, n_pairs = discounts(seen), max(seen["pairs"] or 0, 1)
+    passed_on = pieces.agg(F.sum(_taken("follows", off_piece))).first()[0] or n_pairs
+    unknown = passed_on / n_pairs / (seen["pieces"] + 1)
+    known = pieces.select(
+        "piece", "total", (F.col("off") / F.col("total")).alias("fallback"),
+        ((F.col("follows") - _taken("follows", off_piece)) / n_pairs + unknown).alias("chance"),
     )
-    return values, float(np.log(unknown))
-
-
-def perplexities(docs: DataFrame, values: DataFrame, every_word: float) -> DataFrame:
-    """id, lang, held_out and perplexity of each document (id, lang, held_out, text)."""
-
-    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        for number, (docs, words) in enumerate(_chunks(batches)):
-            chunk = (task << 32) + number
-            second, first = np.concatenate(words), np.concatenate([np.roll(w, 1) for w in words])
-            holder = np.repeat(np.arange(len(docs), dtype=np.int16), [len(w) for w in words])
-            keys = np.concatenate([second, pair_keys(first, second)])
-            order, starts = _grouped(keys)
-            holders = np.concatenate([holder, holder])[order]
-            about = [doc | {"n": len(w)} for doc, w in zip(docs, words)]
-            # one row tells of each document, the others of each word or pair
-            yield _rows(np.arange(len(docs)) + (chunk << 16), chunk, np.arange(len(docs), dtype=np.int16), np.arange(len(docs) + 1), about)
-            for i in range(0, len(starts) - 1, 100_000):
-                part = starts[i : i + 100_001]
-                yield _rows(keys[order[part[:-1]]].view(np.int64), chunk, holders[part[0] : part[-1]], part - part[0], None)
-
-    about = docs.drop("text").schema
-    kind = pa.struct([*_arrow_fields(docs.drop("text")), pa.field("n", pa.int32())])
-
-    def _rows(keys: np.ndarray, chunk: int, holders: np.ndarray, starts: np.ndarray, told: list[dict] | None) -> pa.RecordBatch:
-        held = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(holders, pa.int16()))
-        told = pa.nulls(len(keys), kind) if told is None else pa.array(told, kind)
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), chunk)), held, told], ["key", "chunk", "docs", "about"])
-
-    fields = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in about)
-    sent = docs.mapInArrow(uses, f"key long, chunk long, docs array<smallint>, about struct<{fields},n:int>")
-    added = F.when(F.col("about").isNull(), F.col("value"))
-    summed = (
-        sent.join(values, "key", "left").where("value is not null or about is not null")
-        .select("chunk", F.explode("docs").alias("doc"), added.alias("value"), "about")
-        .groupBy("chunk", "doc").agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"), F.max("about").alias("about"))
-    )
-    perplexity = F.exp(-F.col("value") / F.col("about.n") - every_word)
-    return summed.select("about.*", F.when(F.col("about.n") > 1, perplexity).alias("perplexity")).drop("n")
+    # these tables have one row for each piece of the vocabulary at most
+    after = F.broadcast(known.select(F.col("piece").alias("a"), "total", "fallback"))
+    before = F.broadcast(known.select(F.col("piece").alias("b"), "chance"))
+    correction = F.log1p((F.col("n") - _taken("n", off)) / F.col("total") / (F.col("fallback") * F.col("chance")))
+    values = pairs.join(after, "a").join(before, "b").select("a", "b", correction.alias("value"))
+    alone = np.zeros(_pieces(path).get_piece_size() + 1)
+    for row in known.select("piece", F.log(F.col("fallback") * F.col("chance") / unknown).alias("value")).collect():
+        alone[row.piece] = row.value
+    return values, alone, float(np.log(unknown))
+
+
+def perplexities(docs: DataFrame, values: DataFrame, alone: np.ndarray, every_piece: float, path: str) -> DataFrame:
+    """The columns of ``docs`` besides ``text``, and each document's perplexity."""
 
+    def describe(texts: list[str | None]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        text, a, b = neighbours(texts, path)
+        counted = lambda weights=None: np.bincount(text, weights, minlength=len(texts))
+        return {"units": counted(), "alone": counted(alone[b]).astype(float)}, text, a, b
 
-def _arrow_fields(df: DataFrame) -> list[pa.Field]:
-    return list(df.limit(0).toArrow().schema)
+    index = stage(index_pairs(docs, describe, {"units": pa.int64(), "alone": pa.float64()}, len(alone)), "piece-index")
+    known = index.where("about is null").join(values, ["a", "b"])
+    summed = sum_back(index, known.withColumn("corrections", F.col("value") * weight()), ["corrections"])
+    perplexity = F.exp(-(F.col("alone") + F.col("corrections")) / F.col("units") - every_piece)
+    return summed.withColumn("perplexity", F.when(F.col("units") > 1, perplexity)).drop("units", "alone", "corrections")
 
 
 def judge_quality(
@@ -201,18 +139,22 @@ def judge_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     language_col: str = "lang",
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Id, language, perplexity, threshold and ``kept`` of every document.
 
     ``trusted_ids`` has the ids of documents whose text is known to be good.
+    ``tokenizer_dir``, or the environment variable TOKENIZER_DIR, names the
+    folder of the piece vocabulary on every worker.
     """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
     ids = trusted_ids.select(F.col(id_col).alias("__trusted")).where("__trusted is not null").distinct()
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
     held_out = (F.pmod(F.xxhash64(text_col), F.lit(5)) == 0).alias("held_out")
     narrow = docs.select(F.col(id_col).alias("id"), F.col(language_col).alias("lang"), held_out, F.col(text_col).alias("text"))
     trusted = lambda rows: rows.join(ids, F.col("id") == F.col("__trusted"), "left_semi")
-    scored = stage(perplexities(narrow, *train(trusted(narrow.where("not held_out")))), "perplexities")
+    scored = stage(perplexities(narrow, *train(trusted(narrow.where("not held_out")), path), path), "perplexities")
     at = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     fresh = trusted(scored.where("held_out"))
     by_language = fresh.groupBy(F.col("lang").alias("__lang")).agg(at.alias("__own"))

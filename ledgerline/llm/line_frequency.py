@@ -139,7 +139,9 @@ def screen_documents(
     above the limits).
     """
     docs = docs.drop(*RESULT_COLUMNS)
-    key = F.xxhash64(id_col, host_col, text_col)
+    # a hash of the cells alone would skip nulls, and so not tell which cell a value stands in
+    columns = [id_col, host_col, text_col]
+    key = F.xxhash64(*[F.col(c).isNull() for c in columns], *columns)
     texts = docs.select(F.col(id_col).alias("__id"), F.col(host_col).alias("__host"), F.col(text_col).alias("__text"), key.alias("__of"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stage(

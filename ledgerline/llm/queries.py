@@ -73,7 +73,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids, by hash, is held out from training."""
     docs = _table(spark, folder, "documents")
     labels = _table(spark, folder, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    # a row without an id is no held-out one
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     reader, weights = toxicity.train(docs.where(~held_out), labels.where(~held_out))
     return toxicity.score(docs, reader, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

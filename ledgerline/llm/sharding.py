@@ -6,10 +6,12 @@ rows at once.  Documents with equal text form a group; each group is a vector
 product with the residual capacity is highest.
 
 To pack any number of groups with a bounded sequential step, groups that are
-tiny next to a shard travel in bundles (by a hash of the text), and groups too
-large to fit are cut into pieces (by a hash of the id).  The packing step then
-sees a few hundred vectors per shard, whatever the size of the corpus, and its
-result is a table small enough to broadcast.  Row numbers within a shard need
+tiny next to a shard travel in bundles of texts of like length (by a hash of the
+text), and groups larger than a whole shard are cut into pieces (by a hash of
+the id).  The packing step then sees a few thousand vectors per shard, whatever
+the size of the corpus, and its result is a table small enough to broadcast.
+Bundles of short and of long texts differ in rows per byte, so they can make up
+for a large group of either kind.  Row numbers within a shard need
 no global sort either: the packing step gives each vector its first slot, and
 rows are numbered within their vector only.
 
@@ -32,14 +34,14 @@ from ledgerline.llm.words import word_count
 RESULT_COLUMNS = ["size", "tokens", "shard", "slot"]
 #: a group of at least this part of a shard's capacity is packed on its own, a smaller one in a bundle
 GRAIN = 1 / 500
-#: a group above this part of a shard's capacity is cut into pieces
-WHOLE = 1 / 4
+#: bundles hold texts of one class of length
+LENGTHS = 8
 _PARTS = 4096
 _DIMENSIONS = ["bytes", "tokens", "rows"]
 
 
 def place(vectors: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shard of each vector: largest first, to the highest dot product with the residual capacity.
+    """Shard of each vector: large ones first, to the highest dot product with the residual capacity.
 
     Each dimension is scaled so that a shard's fair share is 1.  Equal products go
     to the lowest shard.
@@ -48,7 +50,9 @@ def place(vectors: np.ndarray, n_shards: int) -> np.ndarray:
     scaled = vectors * n_shards / np.where(total > 0, total, 1)
     residual = np.ones((n_shards, vectors.shape[1]))
     shards = np.zeros(len(vectors), dtype=np.int32)
-    for i in np.argsort(-scaled.max(axis=1), kind="stable"):
+    # small vectors keep their order, so that every mix of dimensions is at hand until the end
+    largest = scaled.max(axis=1)
+    for i in np.argsort(np.where(largest < GRAIN, 0, -largest), kind="stable"):
         best = int(np.argmax(residual @ scaled[i]))
         residual[best] -= scaled[i]
         shards[i] = best
@@ -63,11 +67,12 @@ def pack_shards(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id", tex
             "size": (F.octet_length(text) + 1).cast("long"),
             "tokens": word_count(F.col(text_col)),
             "__group": F.xxhash64(text),
+            "__length": F.least(F.floor(F.log2(F.octet_length(text) + 1) / 2), F.lit(LENGTHS - 1)),
             "__part": F.pmod(F.xxhash64(F.col(id_col), F.lit("part")), F.lit(_PARTS)).cast("int"),
         }
     )
     parts = stage(
-        measured.groupBy("__group", "__part").agg(
+        measured.groupBy("__group", "__length", "__part").agg(
             F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")
         ),
         "shard-groups",
@@ -82,7 +87,7 @@ def pack_shards(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id", tex
 
     def with_vector(rows: DataFrame) -> DataFrame:
         alone = F.col("__pieces").isNotNull()
-        bundle = F.pmod("__group", F.lit(int(n_shards / GRAIN)))
+        bundle = F.pmod("__group", F.lit(int(n_shards / GRAIN))) * LENGTHS + F.col("__length")
         return rows.join(F.broadcast(large), "__group", "left").withColumns(
             {
                 "__item": F.when(alone, F.col("__group")).otherwise(bundle),
@@ -95,7 +100,7 @@ def pack_shards(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id", tex
         values = items[_DIMENSIONS].to_numpy(dtype=float)
         fair = np.maximum(values.sum(axis=0), 1) / n_shards
         whole = items.groupby(["__item", items["__piece"] < 0], sort=False)[_DIMENSIONS].transform("sum").to_numpy()
-        together = (whole / fair).max(axis=1) <= WHOLE
+        together = (whole / fair).max(axis=1) <= 1
         unit = pd.DataFrame(
             {"item": items["__item"], "bundle": items["__piece"] < 0, "piece": np.where(together, -1, items["__piece"])}
         )
@@ -113,5 +118,5 @@ def pack_shards(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id", tex
         with_vector(measured)
         .join(F.broadcast(placed), ["__item", "__piece"])
         .withColumn("slot", F.col("__first") + F.row_number().over(order) - 1)
-        .drop("__item", "__piece", "__group", "__part", "__pieces", "__first")
+        .drop("__item", "__piece", "__group", "__length", "__part", "__pieces", "__first")
     )

@@ -7,32 +7,6 @@ recomputation.  The files are removed when the Python process ends.
 
 from __future__ import annotations
 
-import atexit
-import uuid
+from ledgerline.sources.workspace import keep as stage
 
-from pyspark import SparkContext
-from pyspark.sql import DataFrame
-
-from ledgerline.sources.workspace import checkpoint_dir
-
-_written: list[str] = []
-
-
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` under the shared folder and return the stored table."""
-    path = f"{checkpoint_dir(df.sparkSession)}/staged/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    _written.append(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-@atexit.register
-def _remove_staged() -> None:
-    gateway = SparkContext._gateway
-    if gateway is None:
-        return
-    jvm = gateway.jvm
-    for path in _written:
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(target, True)
-    _written.clear()
+__all__ = ["stage"]

@@ -4,14 +4,10 @@ Both tokenizers cut the same bytes.  Where both have a border, the tokens up to
 there form a group, and every two tokens that share a byte are linked.  How many
 documents of the corpus link a pair of token ids says how good a match it is.
 
-These counts come from an inverted index.  Each task turns its documents into
-chunks, and keeps for each pair a compressed bitmap of the chunk's documents
-that link it: a sorted list of numbers where few do, plain bits where many do.
-Further bitmaps, the multiplicity planes, hold the binary digits of how often
-beyond once a document links the pair.  Counting bits over all chunks gives each
-pair's documents.  The counts then travel back along the same bitmaps: each adds
-its pair's count to the documents it names.  A pair has few bitmaps in a
-chunk, so a token that stands in every text makes no task large.
+These counts come from an inverted index with a compressed bitmap of documents
+for each pair (:mod:`ledgerline.llm.pair_index`).  Counting bits over all its
+chunks gives each pair's documents.  The counts then travel back along the same
+bitmaps: each adds its pair's count to the documents it names.
 
 Defined results: a null or empty text, and one that a tokenizer doesn't give
 back byte by byte, has no tokens, all counts 0 and an empty description; repeated
@@ -24,31 +20,22 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.pair_index import PRESENT, index_pairs, sum_back, weight
 from ledgerline.llm.staging import stage
 
 BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: how byte-level vocabularies split a text before they look for tokens
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: a chunk ends at so many links or documents; its document numbers fit 16 bits
-CHUNK_LINKS, CHUNK_DOCS = 4_000_000, 2**15
-#: characters that are tokenized at a time, more if one text is longer
-BATCH_CHARS = 2_000_000
-_PRESENT = -1
-
-_ABOUT = "n_a:long,n_b:long,n_groups:long,n_links:long,groups_sha256:string"
-_INDEX = "chunk long, a int, b int, plane int, n int, dense boolean, docs binary, doc int"
+_ABOUT = {"n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(), "groups_sha256": pa.string()}
 
 
 def _byte_vocabulary(path: str) -> dict[bytes, int]:
@@ -131,143 +118,6 @@ def align(tokenizers: _Tokenizers, texts: list[str | None]) -> tuple[dict[str, l
     return about, text, a[at_a], b[at_b]
 
 
-def _bitmaps(chunk: int, plane: int, pairs: np.ndarray, docs: np.ndarray, n_docs: int, n_b: int) -> Iterator[pa.RecordBatch]:
-    """One row for each pair with its documents; ``pairs`` is sorted, and so are the documents of each."""
-    starts = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])) if len(pairs) else np.zeros(0, dtype=np.int64)
-    sizes = np.diff(np.append(starts, len(pairs)))
-    width = -(-n_docs // 8)
-    dense = 2 * sizes >= width
-    for packed in (False, True):
-        chosen = np.flatnonzero(dense == packed)
-        members = np.repeat(dense == packed, sizes)
-        if packed:
-            data = []
-            for part in np.array_split(chosen, len(chosen) * width // 4_000_000 + 1):
-                bits = np.zeros((len(part), width * 8), dtype=bool)
-                inside = np.repeat(np.arange(len(part)), sizes[part])
-                own = np.concatenate([np.arange(starts[p], starts[p] + sizes[p]) for p in part]) if len(part) else []
-                bits[inside, docs[np.asarray(own, dtype=np.int64)]] = True
-                data.append(np.packbits(bits, axis=1).ravel())
-            data, offsets = np.concatenate(data), np.arange(len(chosen) + 1) * width
-        else:
-            data, offsets = docs[members].astype("<u2"), np.append(0, np.cumsum(sizes[chosen])) * 2
-        maps = pa.Array.from_buffers(pa.binary(), len(chosen), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())])
-        n, keys = len(chosen), pairs[starts[chosen]]
-        columns = [
-            np.full(n, chunk), (keys // n_b).astype(np.int32), (keys % n_b).astype(np.int32), np.full(n, plane, dtype=np.int32),
-            sizes[chosen].astype(np.int32), np.full(n, packed), maps, pa.nulls(n, pa.int32()),
-        ]
-        rows = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], [c.split()[0] for c in _INDEX.split(", ")])
-        yield from (rows.slice(at, 100_000) for at in range(0, n, 100_000))
-
-
-def index_pairs(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
-    """The inverted index of linked pairs (``about`` is null), and one row about each document (id, text)."""
-    id_type = docs.limit(0).toArrow().schema.field("id").type
-    kind = pa.struct([("id", id_type), *[(n, pa.int64()) for n in ("n_a", "n_b", "n_groups", "n_links")], ("groups_sha256", pa.string())])
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _tokenizers(byte_path, piece_path)
-        n_b, task, number = len(tokenizers.b_bytes), TaskContext.get().partitionId(), 0
-        keys, n_docs, n_links = [], 0, 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            links = np.sort(np.concatenate(keys))
-            first = np.flatnonzero(np.append(True, links[1:] != links[:-1])) if len(links) else np.zeros(0, dtype=np.int64)
-            more = np.diff(np.append(first, len(links))) - 1
-            pairs, holders = np.divmod(links[first], CHUNK_DOCS)
-            chunk = (task << 32) + number
-            for rows in _bitmaps(chunk, _PRESENT, pairs, holders, n_docs, n_b):
-                yield rows.append_column("about", pa.nulls(len(rows), kind))
-            for plane in range(int(more.max(initial=0)).bit_length()):
-                digit = (more >> plane & 1).astype(bool)
-                for rows in _bitmaps(chunk, plane, pairs[digit], holders[digit], n_docs, n_b):
-                    yield rows.append_column("about", pa.nulls(len(rows), kind))
-
-        for ids, texts in _some(batches):
-            if n_docs + len(ids) > CHUNK_DOCS or n_links >= CHUNK_LINKS:
-                yield from flush()
-                keys, n_docs, n_links, number = [], 0, 0, number + 1
-            about, text, a, b = align(tokenizers, texts)
-            keys.append((a * n_b + b) * CHUNK_DOCS + text + n_docs)
-            told = pa.StructArray.from_arrays([ids, *[pa.array(c) for c in about.values()]], fields=list(kind))
-            n = len(ids)
-            blank = [pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.binary())]
-            numbers = pa.array(np.arange(n_docs, n_docs + n, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, (task << 32) + number)), *blank, numbers, told], [*[c.split()[0] for c in _INDEX.split(", ")], "about"]
-            )
-            n_docs, n_links = n_docs + n, n_links + len(text)
-        if n_docs:
-            yield from flush()
-
-    spark_id = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(index, f"{_INDEX}, about struct<id:{spark_id},{_ABOUT}>")
-
-
-def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """Ids and texts, a bounded number of characters at a time."""
-    for batch in batches:
-        texts, start, size = batch["text"].to_pylist(), 0, 0
-        for at, text in enumerate(texts):
-            size += len(text or "")
-            if size >= BATCH_CHARS or at - start + 1 >= CHUNK_DOCS or at + 1 == len(texts):
-                yield batch["id"].slice(start, at + 1 - start), texts[start : at + 1]
-                start, size = at + 1, 0
-
-
-def return_scores(index: DataFrame, scored: DataFrame) -> DataFrame:
-    """What is known of each document with ``n_best`` and ``count_sum``, summed from its pairs' bitmaps."""
-    about = index.schema["about"].dataType
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, told, best, total = None, [], np.zeros(0), np.zeros(0)
-
-        def done() -> Iterator[pa.RecordBatch]:
-            rows = pa.concat_arrays(told)
-            ends = [pa.array(np.rint(x).astype(np.int64)) for x in (best, total)]
-            yield pa.RecordBatch.from_arrays([*rows.flatten(), *ends], [*about.names, "n_best", "count_sum"])
-
-        for batch in batches:
-            chunks = batch["chunk"].to_numpy()
-            borders = np.concatenate(([0], np.flatnonzero(chunks[1:] != chunks[:-1]) + 1, [len(chunks)])) if len(chunks) else [0]
-            for start, end in zip(borders[:-1], borders[1:]):
-                if chunks[start] != chunk:
-                    if chunk is not None:
-                        yield from done()
-                    chunk, told, best, total = chunks[start], [], np.zeros(0), np.zeros(0)
-                rows = batch.slice(start, end - start)
-                known = rows.filter(rows["about"].is_valid())
-                if len(known):  # these come first, in the order of their numbers
-                    told.append(known["about"])
-                    best, total = np.zeros(len(best) + len(known)), np.zeros(len(total) + len(known))
-                for dense in (False, True):
-                    some = rows.filter(pc.equal(rows["dense"], dense))
-                    if not len(some):
-                        continue
-                    values = [some[c].to_numpy(zero_copy_only=False).astype(float) for c in ("best", "score")]
-                    data = b"".join(some["docs"].to_pylist())
-                    if dense:
-                        width = -(-len(best) // 8)
-                        for at in range(0, len(some), 500):
-                            maps = np.frombuffer(data[at * width : (at + 500) * width], dtype=np.uint8).reshape(-1, width)
-                            bits = np.unpackbits(maps, axis=1)[:, : len(best)].astype(float)
-                            best, total = (sums + value[at : at + 500] @ bits for sums, value in zip((best, total), values))
-                    else:
-                        docs, sizes = np.frombuffer(data, dtype="<u2"), some["n"].to_numpy()
-                        best, total = (
-                            sums + np.bincount(docs, np.repeat(value, sizes), minlength=len(best)) for sums, value in zip((best, total), values)
-                        )
-        if chunk is not None:
-            yield from done()
-
-    rows = index.where("about is not null").select("chunk", "doc", "about")
-    met = scored.select("chunk", "n", "dense", "docs", "best", "score").unionByName(rows, allowMissingColumns=True)
-    met = met.repartition("chunk").sortWithinPartitions("chunk", F.col("doc").isNull(), "doc")
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in about)
-    return met.mapInArrow(add, f"{fields}, n_best long, count_sum long")
-
-
 def align_tokenizers(
     docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -281,14 +131,14 @@ def align_tokenizers(
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    index = stage(index_pairs(narrow, os.path.join(folder, BYTE_VOCABULARY), os.path.join(folder, PIECE_MODEL)), "pair-index")
+    paths = os.path.join(folder, BYTE_VOCABULARY), os.path.join(folder, PIECE_MODEL)
+    n_second = sentencepiece.SentencePieceProcessor(model_file=paths[1]).get_piece_size()
+    index = stage(index_pairs(narrow, lambda texts: align(_tokenizers(*paths), texts), _ABOUT, n_second), "pair-index")
     bitmaps = index.where("about is null")
-    counts = bitmaps.where(F.col("plane") == _PRESENT).groupBy("a", "b").agg(F.sum("n").alias("held"))
+    counts = bitmaps.where(F.col("plane") == PRESENT).groupBy("a", "b").agg(F.sum("n").alias("held"))
     counts = counts.withColumn("best", F.col("held") == F.max("held").over(Window.partitionBy("a")))
-    # a document that links a pair m times has it in the first bitmap, and the digits of m - 1 in the planes
-    weight = F.when(F.col("plane") == _PRESENT, 1).otherwise(F.pow(F.lit(2), "plane")).cast("long")
     scored = bitmaps.join(counts, ["a", "b"]).select(
-        "chunk", "n", "dense", "docs", (F.col("best").cast("long") * weight).alias("best"), (F.col("held") * weight).alias("score")
+        "chunk", "n", "dense", "docs", (F.col("best").cast("long") * weight()).alias("n_best"), (F.col("held") * weight()).alias("count_sum")
     )
-    aligned = return_scores(index, scored)
-    return aligned.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    aligned = sum_back(index, scored, ["n_best", "count_sum"])
+    return aligned.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", *[F.col(c).cast("long").alias(c) for c in ("n_best", "count_sum")], "groups_sha256")

@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ledgerline.llm import token_alignment
+from ledgerline.llm import pair_index
 from ledgerline.llm.token_alignment import align_tokenizers
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -60,9 +60,9 @@ TEXTS = [
 
 
 def test_equals_a_walk_along_both_tokenizations(spark, monkeypatch):
-    for links in (token_alignment.CHUNK_LINKS, 50):
-        monkeypatch.setattr(token_alignment, "CHUNK_LINKS", links)
-        monkeypatch.setattr(token_alignment, "BATCH_CHARS", links)
+    for links in (pair_index.CHUNK_PAIRS, 50):
+        monkeypatch.setattr(pair_index, "CHUNK_PAIRS", links)
+        monkeypatch.setattr(pair_index, "BATCH_CHARS", links)
         texts = TEXTS + [f"row {i} says the same words as row {i // 2}" for i in range(150)]
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
         docs = docs.withColumns({"n_a": F.lit("x"), "chunk": F.lit(None).cast("string")})
