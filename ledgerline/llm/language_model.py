@@ -8,7 +8,8 @@ pairs grow with the trusted text and stay in tables that are sharded by key.
 A pair's log probability is a sum: what its two pieces contribute on their own
 (probability of the second, weight for falling back from the first), and a
 correction if the pair was seen in training.  The first part is added where the
-text is read.  The corrections are joined with an index of the corpus's pairs,
+text is read.  A filter of fixed size then drops most pairs that training never
+saw, as these have no correction.  The corrections are joined with an index of the other pairs,
 which names the documents of each pair once for a chunk of documents
 (:mod:`ledgerline.llm.pair_index`), and travel back along it.
 
@@ -42,6 +43,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 MAX_BROADCAST_IDS = 2_000_000
 #: texts whose pairs are counted together before they are shuffled
 COUNTED_TEXTS = 5_000
+#: bits of the filter of known pairs
+FILTER_BITS = 2**26
 
 
 @lru_cache(maxsize=1)
@@ -110,20 +113,37 @@ def train(texts: DataFrame, path: str) -> tuple[DataFrame, np.ndarray, float]:
     after = F.broadcast(known.select(F.col("piece").alias("a"), "total", "fallback"))
     before = F.broadcast(known.select(F.col("piece").alias("b"), "chance"))
     correction = F.log1p((F.col("n") - _taken("n", off)) / F.col("total") / (F.col("fallback") * F.col("chance")))
-    values = pairs.join(after, "a").join(before, "b").select("a", "b", correction.alias("value"))
+    # stored, so that its size is known when it is joined
+    values = stage(pairs.join(after, "a").join(before, "b").select("a", "b", correction.alias("value")), "corrections")
     alone = np.zeros(_pieces(path).get_piece_size() + 1)
     for row in known.select("piece", F.log(F.col("fallback") * F.col("chance") / unknown).alias("value")).collect():
         alone[row.piece] = row.value
     return values, alone, float(np.log(unknown))
 
 
+def known_pairs(values: DataFrame, n_units: int) -> np.ndarray:
+    """Bits that are set for every pair of ``values``, and for few others: FILTER_BITS, whatever the number of pairs."""
+    slot = F.pmod(F.col("a").cast("long") * n_units + F.col("b"), F.lit(FILTER_BITS))
+    words = values.select(F.floor(slot / 32).alias("word"), F.pow(F.lit(2), slot % 32).cast("long").alias("bit"))
+    found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 32, dtype="<u4")
+    bits[found["word"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    return bits
+
+
 def perplexities(docs: DataFrame, values: DataFrame, alone: np.ndarray, every_piece: float, path: str) -> DataFrame:
     """The columns of ``docs`` besides ``text``, and each document's perplexity."""
 
+    sent = docs.sparkSession.sparkContext.broadcast((alone, known_pairs(values, len(alone))))
+
     def describe(texts: list[str | None]) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+        alone, known = sent.value
         text, a, b = neighbours(texts, path)
         counted = lambda weights=None: np.bincount(text, weights, minlength=len(texts))
-        return {"units": counted(), "alone": counted(alone[b]).astype(float)}, text, a, b
+        about = {"units": counted(), "alone": counted(alone[b]).astype(float)}
+        slots = (a * len(alone) + b) % FILTER_BITS
+        seen = (known[slots >> 5] >> (slots & 31).astype(np.uint32) & 1).astype(bool)
+        return about, text[seen], a[seen], b[seen]
 
     index = stage(index_pairs(docs, describe, {"units": pa.int64(), "alone": pa.float64()}, len(alone)), "piece-index")
     known = index.where("about is null").join(values, ["a", "b"])
