@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 CHUNK_PAIRS, CHUNK_DOCS = 4_000_000, 2**15
 #: characters that are described at a time, more if one text is longer
 BATCH_CHARS = 2_000_000
+#: rows of one chunk that are worth summing before they are shuffled
+COMBINED_ROWS = 1_000
 #: plane of the bitmaps of all documents that hold a pair
 PRESENT = -1
 
@@ -125,6 +127,37 @@ def weight() -> Column:
     return F.when(F.col("plane") == PRESENT, 1).otherwise(F.pow(F.lit(2), "plane")).cast("long")
 
 
+def _added(sums: np.ndarray, rows: pa.RecordBatch, values: list[str]) -> np.ndarray:
+    """``sums`` and the values of a chunk's bitmaps, for each of the documents they name."""
+    for dense in (False, True):
+        some = rows.filter(pc.equal(rows["dense"], dense))
+        if not len(some):
+            continue
+        added = np.stack([some[v].to_numpy(zero_copy_only=False) for v in values])
+        data = b"".join(some["docs"].to_pylist())
+        if dense:
+            width = len(data) // len(some)
+            room = max(width * 8, sums.shape[1])
+            sums = np.pad(sums, ((0, 0), (0, room - sums.shape[1])))
+            for at in range(0, len(some), 500):
+                maps = np.frombuffer(data[at * width : (at + 500) * width], dtype=np.uint8).reshape(-1, width)
+                sums[:, : width * 8] += added[:, at : at + 500] @ np.unpackbits(maps, axis=1).astype(float)
+        else:
+            docs, sizes = np.frombuffer(data, dtype="<u2"), some["n"].to_numpy()
+            room = max(int(docs.max()) + 1, sums.shape[1])
+            sums = np.pad(sums, ((0, 0), (0, room - sums.shape[1])))
+            sums += np.stack([np.bincount(docs, np.repeat(value, sizes), minlength=room) for value in added])
+    return sums
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each run of rows of one chunk."""
+    chunks = batch["chunk"].to_numpy()
+    borders = np.flatnonzero(np.concatenate(([True], chunks[1:] != chunks[:-1], [True]))) if len(chunks) else []
+    for start, end in zip(borders[:-1], borders[1:]):
+        yield int(chunks[start]), batch.slice(start, end - start)
+
+
 def sum_back(index: DataFrame, valued: DataFrame, values: list[str]) -> DataFrame:
     """What is known of each document, and the sum of each of ``values`` (doubles) over the bitmaps that name it.
 
@@ -132,45 +165,51 @@ def sum_back(index: DataFrame, valued: DataFrame, values: list[str]) -> DataFram
     """
     about = index.schema["about"].dataType
 
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # where a join has left a chunk's bitmaps together, they are summed before they travel
+        for batch in batches:
+            apart = []
+            for chunk, rows in _runs(batch):
+                if len(rows) < COMBINED_ROWS:
+                    apart.append(rows.select(["chunk", "n", "dense", "docs", *values]))
+                    continue
+                sums = _added(np.zeros((len(values), 0)), rows, values).tobytes()
+                blank = [pa.nulls(1, t) for t in (pa.int32(), pa.bool_(), pa.binary(), *[pa.float64()] * len(values))]
+                yield pa.RecordBatch.from_arrays([pa.array([chunk]), *blank, pa.array([sums], pa.binary())], names)
+            for rows in apart:
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(len(rows), pa.binary())], names)
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, told, sums = None, [], np.zeros((len(values), 0))
+        at, told, sums = None, [], np.zeros((len(values), 0))
 
         def done() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([*pa.concat_arrays(told).flatten(), *[pa.array(s) for s in sums]], [*about.names, *values])
+            known = pa.concat_arrays(told)
+            whole = np.pad(sums, ((0, 0), (0, max(len(known) - sums.shape[1], 0))))[:, : len(known)]
+            return pa.RecordBatch.from_arrays([*known.flatten(), *[pa.array(s) for s in whole]], [*about.names, *values])
 
         for batch in batches:
-            chunks = batch["chunk"].to_numpy()
-            borders = np.flatnonzero(np.concatenate(([True], chunks[1:] != chunks[:-1], [True]))) if len(chunks) else []
-            for start, end in zip(borders[:-1], borders[1:]):
-                if chunks[start] != chunk:
-                    if chunk is not None:
+            for chunk, rows in _runs(batch):
+                if chunk != at:
+                    if at is not None:
                         yield done()
-                    chunk, told, sums = chunks[start], [], np.zeros((len(values), 0))
-                rows = batch.slice(start, end - start)
+                    at, told, sums = chunk, [], np.zeros((len(values), 0))
                 known = rows.filter(rows["about"].is_valid())
-                if len(known):  # these come first, in the order of their numbers
+                if len(known):  # in the order of their numbers
                     told.append(known["about"])
-                    sums = np.zeros((len(values), sums.shape[1] + len(known)))
-                for dense in (False, True):
-                    some = rows.filter(pc.equal(rows["dense"], dense))
-                    if not len(some):
-                        continue
-                    added = np.stack([some[v].to_numpy(zero_copy_only=False) for v in values])
-                    data = b"".join(some["docs"].to_pylist())
-                    if dense:
-                        width = -(-sums.shape[1] // 8)
-                        for at in range(0, len(some), 500):
-                            maps = np.frombuffer(data[at * width : (at + 500) * width], dtype=np.uint8).reshape(-1, width)
-                            sums += added[:, at : at + 500] @ np.unpackbits(maps, axis=1)[:, : sums.shape[1]].astype(float)
-                    else:
-                        docs, sizes = np.frombuffer(data, dtype="<u2"), some["n"].to_numpy()
-                        sums += np.stack([np.bincount(docs, np.repeat(value, sizes), minlength=sums.shape[1]) for value in added])
-        if chunk is not None:
+                sums = _added(sums, rows, values)
+                for partial in rows["sums"].drop_null().to_pylist():
+                    part = np.frombuffer(partial).reshape(len(values), -1)
+                    sums = np.pad(sums, ((0, 0), (0, max(part.shape[1] - sums.shape[1], 0))))
+                    sums[:, : part.shape[1]] += part
+        if at is not None:
             yield done()
 
+    names = ["chunk", "n", "dense", "docs", *values, "sums"]
+    doubles = ", ".join(f"{v} double" for v in values)
     rows = index.where("about is not null").select("chunk", "doc", "about")
     met = valued.select("chunk", "n", "dense", "docs", *[F.col(v).cast("double").alias(v) for v in values])
+    met = met.mapInArrow(combine, f"chunk long, n int, dense boolean, docs binary, {doubles}, sums binary")
     met = met.unionByName(rows, allowMissingColumns=True)
     met = met.repartition("chunk").sortWithinPartitions("chunk", F.col("doc").isNull(), "doc")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in about)
-    return met.mapInArrow(add, ", ".join([fields, *[f"{v} double" for v in values]]))
+    return met.mapInArrow(add, f"{fields}, {doubles}")
