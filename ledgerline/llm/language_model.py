@@ -41,6 +41,8 @@ from ledgerline.llm.staging import stage
 PIECE_MODEL = "piece_bpe_32k.model"
 #: trusted ids that are broadcast at most; more are joined by shuffling
 MAX_BROADCAST_IDS = 2_000_000
+#: corrections that are broadcast at most; more are joined by shuffling them and the index by pair
+MAX_BROADCAST_PAIRS = 1_000_000
 #: texts whose pairs are counted together before they are shuffled
 COUNTED_TEXTS = 5_000
 #: bits of the filter of known pairs
@@ -146,6 +148,8 @@ def perplexities(docs: DataFrame, values: DataFrame, alone: np.ndarray, every_pi
         return about, text[seen], a[seen], b[seen]
 
     index = stage(index_pairs(docs, describe, {"units": pa.int64(), "alone": pa.float64()}, len(alone)), "piece-index")
+    if values.count() <= MAX_BROADCAST_PAIRS:
+        values = F.broadcast(values)
     known = index.where("about is null").join(values, ["a", "b"])
     summed = sum_back(index, known.withColumn("corrections", F.col("value") * weight()), ["corrections"])
     perplexity = F.exp(-(F.col("alone") + F.col("corrections")) / F.col("units") - every_piece)

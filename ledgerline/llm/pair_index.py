@@ -150,12 +150,11 @@ def _added(sums: np.ndarray, rows: pa.RecordBatch, values: list[str]) -> np.ndar
     return sums
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Each run of rows of one chunk."""
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of rows of one chunk."""
     chunks = batch["chunk"].to_numpy()
     borders = np.flatnonzero(np.concatenate(([True], chunks[1:] != chunks[:-1], [True]))) if len(chunks) else []
-    for start, end in zip(borders[:-1], borders[1:]):
-        yield int(chunks[start]), batch.slice(start, end - start)
+    return zip(map(int, borders[:-1]), map(int, borders[1:]))
 
 
 def sum_back(index: DataFrame, valued: DataFrame, values: list[str]) -> DataFrame:
@@ -168,16 +167,16 @@ def sum_back(index: DataFrame, valued: DataFrame, values: list[str]) -> DataFram
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # where a join has left a chunk's bitmaps together, they are summed before they travel
         for batch in batches:
-            apart = []
-            for chunk, rows in _runs(batch):
-                if len(rows) < COMBINED_ROWS:
-                    apart.append(rows.select(["chunk", "n", "dense", "docs", *values]))
+            apart = np.ones(len(batch), dtype=bool)
+            for start, end in _runs(batch):
+                if end - start < COMBINED_ROWS:
                     continue
-                sums = _added(np.zeros((len(values), 0)), rows, values).tobytes()
+                apart[start:end] = False
+                sums = _added(np.zeros((len(values), 0)), batch.slice(start, end - start), values).tobytes()
                 blank = [pa.nulls(1, t) for t in (pa.int32(), pa.bool_(), pa.binary(), *[pa.float64()] * len(values))]
-                yield pa.RecordBatch.from_arrays([pa.array([chunk]), *blank, pa.array([sums], pa.binary())], names)
-            for rows in apart:
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.nulls(len(rows), pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([batch["chunk"].slice(start, 1), *blank, pa.array([sums], pa.binary())], names)
+            rows = batch.filter(pa.array(apart))
+            yield pa.RecordBatch.from_arrays([*rows.select(names[:-1]).columns, pa.nulls(len(rows), pa.binary())], names)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, told, sums = None, [], np.zeros((len(values), 0))
@@ -188,7 +187,8 @@ def sum_back(index: DataFrame, valued: DataFrame, values: list[str]) -> DataFram
             return pa.RecordBatch.from_arrays([*known.flatten(), *[pa.array(s) for s in whole]], [*about.names, *values])
 
         for batch in batches:
-            for chunk, rows in _runs(batch):
+            for start, end in _runs(batch):
+                chunk, rows = batch["chunk"][start].as_py(), batch.slice(start, end - start)
                 if chunk != at:
                     if at is not None:
                         yield done()
