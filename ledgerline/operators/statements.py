@@ -172,3 +172,31 @@ def repeated_invoice_numbers(ar: DataFrame) -> DataFrame:
         )
         .where("invoice_count > 1")
     )
+
+
+def section_totals(gl: DataFrame, revenue_codes: list[str] | None = None, expense_codes: list[str] | None = None) -> DataFrame:
+    """level, year, month, section, department, postings, total_debit, total_credit, net_amount at every level.
+
+    ``level`` is All, Year, Month, Section or Department, and columns below a
+    row's level are NULL.  Each level adds up to the one above.  A section is
+    Revenue, Expenses or Other, by account code.  Postings are summed at the
+    finest level first, so the levels are made from few rows.
+    """
+    revenue_codes = DEFAULT_REVENUE_CODES if revenue_codes is None else revenue_codes
+    expense_codes = DEFAULT_EXPENSE_CODES if expense_codes is None else expense_codes
+    code = F.col("account_code")
+    section = F.when(code.isin(revenue_codes), "Revenue").when(code.isin(expense_codes), "Expenses").otherwise("Other")
+    keys = ["year", "month", "section", "department"]
+    finest = (
+        gl.select("*", F.year("date").alias("year"), month_key("date").alias("month"), section.alias("section"))
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("postings"), *[F.sum(c).alias(c) for c in ("debit", "credit", "net_amount")])
+    )
+    # grouping_id sets one bit for each column summed over, the last column's lowest
+    level = F.create_map(*[F.lit(x) for x in (0, "Department", 1, "Section", 3, "Month", 7, "Year", 15, "All")])
+    money = lambda column, name: F.sum(column).cast(MONEY).alias(name)
+    totals = finest.rollup(*keys).agg(
+        F.grouping_id().cast("int").alias("summed"), F.sum("postings").alias("postings"),
+        money("debit", "total_debit"), money("credit", "total_credit"), money("net_amount", "net_amount"),
+    )
+    return totals.select(level[F.col("summed")].alias("level"), *keys, "postings", "total_debit", "total_credit", "net_amount")

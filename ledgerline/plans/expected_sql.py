@@ -500,6 +500,20 @@ RECEIVABLES_CLEANING_AUDIT_SQL = _audit(
     RECEIVABLES_QUARANTINE_SQL, CLEAN_RECEIVABLES_CTE, "clean_receivables", "ar_raw", "no_amount"
 )
 
+SECTION_TOTALS_SQL = f"""WITH {CLEAN_LEDGER_CTE}, posted AS (
+  SELECT *, year(date) AS year, strftime(date, '%Y-%m') AS month,
+         CASE WHEN account_code IN ('4000', '4100') THEN 'Revenue'
+              WHEN account_code IN ('5000', '5100', '5200', '5300', '5400') THEN 'Expenses' ELSE 'Other' END AS section
+  FROM clean_ledger),
+levels AS (
+  SELECT 'All' AS level, NULL AS year, NULL AS month, NULL AS section, NULL AS department, debit, credit, net_amount FROM posted
+  UNION ALL SELECT 'Year', year, NULL, NULL, NULL, debit, credit, net_amount FROM posted
+  UNION ALL SELECT 'Month', year, month, NULL, NULL, debit, credit, net_amount FROM posted
+  UNION ALL SELECT 'Section', year, month, section, NULL, debit, credit, net_amount FROM posted
+  UNION ALL SELECT 'Department', year, month, section, department, debit, credit, net_amount FROM posted)
+SELECT level, year, month, section, department, count(*) AS postings,
+       sum(debit) AS total_debit, sum(credit) AS total_credit, sum(net_amount) AS net_amount
+FROM levels GROUP BY ALL"""
 INCOME_STATEMENT_SQL = f"""WITH {CLEAN_LEDGER_CTE}, posted AS (
   SELECT strftime(date, '%Y-%m') AS month, 'Revenue' AS section, account_code, credit AS amount FROM clean_ledger WHERE {_REV}
   UNION ALL
@@ -693,6 +707,7 @@ EXPECTED_SQL = {
     "ledger_cleaning_audit": LEDGER_CLEANING_AUDIT_SQL,
     "receivables_cleaning_audit": RECEIVABLES_CLEANING_AUDIT_SQL,
     "income_statement": INCOME_STATEMENT_SQL,
+    "section_totals": SECTION_TOTALS_SQL,
     "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
     "revenue_decline_runs": REVENUE_DECLINE_RUNS_SQL,
     "customer_statements": CUSTOMER_STATEMENTS_SQL,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.aging import bucket_order
 from ledgerline.operators import anomalies
 from ledgerline.operators import audits as A
+from ledgerline.operators import forecasts
 from ledgerline.operators import matching
 from ledgerline.operators import receivables
 from ledgerline.operators import reports as R
@@ -256,6 +257,17 @@ def receivables_aging_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.aging_history(cleaned_receivables(spark, data_dir), until)
 
 
+def cash_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cash flow of each account forecast for the reporting date's year, and for the year before to judge it by."""
+    start = reporting_date(spark).replace(month=1, day=1)
+    return forecasts.cash_flow_forecast(cleaned_ledger(spark, data_dir), start)
+
+
+def section_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger totals per year, month, section and department, and of everything."""
+    return S.section_totals(cleaned_ledger(spark, data_dir))
+
+
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expenses that were probably paid or booked twice within days, with the money at stake."""
     return matching.duplicate_payments(R.expense_postings(cleaned_ledger(spark, data_dir)))

@@ -42,7 +42,7 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+def start_with_stored_state(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
     """Start a query whose state lies on disk; a checkpoint made with another state store keeps it."""
     before = spark.conf.get(_STATE_STORE, None)
     spark.conf.set(_STATE_STORE, _ROCKSDB)
@@ -113,7 +113,7 @@ def clean_ledger_stream(
 
     writer = tagged_rows(raw).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start(writer, raw.sparkSession)
+    return start_with_stored_state(writer, raw.sparkSession)
 
 
 def read_stream_table(spark: SparkSession, table_dir: str, schema=LEDGER_SCHEMA) -> DataFrame:
@@ -147,4 +147,4 @@ def monthly_revenue_stream(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return _start(writer, raw.sparkSession)
+    return start_with_stored_state(writer, raw.sparkSession)
