@@ -83,8 +83,3 @@ def parse_date_time(c: Column | str, formats: list[str] | None = None) -> Column
 def month_key(c: Column | str) -> Column:
     """The ``yyyy-MM`` month of a date."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
-
-
-def format_iso_date(c: Column | str) -> Column:
-    """``yyyy-MM-dd`` text of a date or timestamp (any time dropped); NULL stays NULL."""
-    return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM-dd")

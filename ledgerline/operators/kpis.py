@@ -47,13 +47,6 @@ def kpi_net_cash_flow(gl: DataFrame) -> DataFrame:
     return gl.agg(_zero_if_null(F.sum("net_amount")).alias("net_cash_flow"))
 
 
-def latest_mom_pct(mom: DataFrame) -> DataFrame:
-    """One row: the variance percentage of the latest month that has one, else 0."""
-    return mom.filter(F.col("mom_variance_pct").isNotNull()).agg(
-        F.coalesce(F.max_by("mom_variance_pct", "month"), F.lit(0)).cast(PERCENT).alias("latest_revenue_mom_pct")
-    )
-
-
 def kpi_outstanding_ar(ar: DataFrame, threshold: int | float = AR_FOLLOW_UP_THRESHOLD) -> DataFrame:
     """One row: outstanding_ar over open invoices and its follow-up flag."""
     return receivables_totals(ar, threshold)

@@ -13,6 +13,7 @@ from ledgerline.functions.dates import month_key
 from ledgerline.functions.text import WHITESPACE
 from ledgerline.operators.reports import open_invoices
 from ledgerline.schemas import DEFAULT_EXPENSE_CODES, DEFAULT_REVENUE_CODES, MONEY
+from ledgerline.sources.workspace import keep
 
 #: account code of the rows that hold a section's total
 ALL_ACCOUNTS = "All"
@@ -115,16 +116,15 @@ def customer_statements(ar: DataFrame) -> DataFrame:
     running sum, so a customer with very many invoices isn't sorted in one task.
     A missing name is one customer.
     """
-    owed = open_invoices(ar)
+    columns = ["customer_name", "invoice_date", "invoice_number", "due_date", "balance_outstanding"]
+    owed = keep(open_invoices(ar).select(*columns), "open-invoices")
     days = owed.groupBy(F.col("customer_name").alias("name"), F.col("invoice_date").alias("day")).agg(
         F.sum("balance_outstanding").alias("owed")
     )
     running = F.sum("owed").over(Window.partitionBy("name").orderBy("day")).cast(MONEY)
     balances = days.select("name", "day", running.alias("running_balance"))
     same_day = F.col("customer_name").eqNullSafe(F.col("name")) & (F.col("invoice_date") == F.col("day"))
-    return owed.join(balances, same_day).select(
-        "customer_name", "invoice_date", "invoice_number", "due_date", "balance_outstanding", "running_balance"
-    )
+    return owed.join(balances, same_day).select(*columns, "running_balance")
 
 
 def company_key(name: Column | str) -> Column:

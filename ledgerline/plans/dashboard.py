@@ -1,6 +1,6 @@
 """The executive summary of an uploaded ledger and receivables pair.
 
-Each export is cleaned once and kept (memory, spilling to disk) for all
+Each export is cleaned once and stored below the checkpoint folder for all
 outputs: the headline figures and the six dashboard reports.  A missing
 receivables export stands in as an empty typed table, so the receivables
 reports keep their columns and have no rows.
@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.functions.aging import bucket_order
@@ -25,6 +24,7 @@ from ledgerline.schemas import (
     MAPPED_RECEIVABLES_SCHEMA,
 )
 from ledgerline.sources.sinks import write_report
+from ledgerline.sources.workspace import keep, release
 
 
 @dataclass
@@ -57,9 +57,9 @@ class Dashboard:
         return paths
 
     def release(self) -> None:
-        """Drop the cleaned exports kept for these outputs."""
+        """Remove the cleaned exports stored for these outputs, which can't be read from then on."""
         for df in self.cleaned:
-            df.unpersist()
+            release(df)
 
 
 def empty_receivables(spark: SparkSession) -> DataFrame:
@@ -88,12 +88,11 @@ def executive_summary(
     if not revenue_codes:
         raise ValueError("at least one revenue account code is needed")
     spark = gl_conformed.sparkSession
-    gl = clean_ledger_mapped(gl_conformed, date_formats).persist(StorageLevel.MEMORY_AND_DISK)
+    gl = keep(clean_ledger_mapped(gl_conformed, date_formats), "ledger")
     if ar_conformed is None:
         ar = empty_receivables(spark)
     else:
-        ar = clean_receivables_mapped(ar_conformed, as_of or dt.date.today(), date_formats)
-        ar = ar.persist(StorageLevel.MEMORY_AND_DISK)
+        ar = keep(clean_receivables_mapped(ar_conformed, as_of or dt.date.today(), date_formats), "receivables")
     summary = R.monthly_summary(gl, revenue_codes, expense_codes)
     revenue = R.revenue_rows(summary)
     return Dashboard(

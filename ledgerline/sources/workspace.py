@@ -69,25 +69,32 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
-_kept: list[tuple] = []
+_kept: dict[int, tuple] = {}
 
 
 def keep(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below the checkpoint folder, for results that read it several times.
 
     A lost executor then costs a re-read and not a recomputation.  The files are
-    removed when the Python process ends.
+    removed by :func:`release`, or when the Python process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/kept/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    _kept.append((target, spark.sparkContext._jsc.hadoopConfiguration()))
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _kept[id(stored)] = stored, target, spark.sparkContext._jsc.hadoopConfiguration()
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a DataFrame that :func:`keep` returned; others are left alone."""
+    if id(stored) in _kept:
+        _, path, settings = _kept.pop(id(stored))
+        path.getFileSystem(settings).delete(path, True)
 
 
 @atexit.register
 def _remove_kept() -> None:
-    while _kept:
-        path, settings = _kept.pop()
-        path.getFileSystem(settings).delete(path, True)
+    for stored, *_ in list(_kept.values()):
+        release(stored)

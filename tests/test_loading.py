@@ -8,13 +8,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from compare import rows
+from compare import multiset, rows
 from ledgerline.operators.loading import assign_dense_ids, id_order
 from ledgerline.plans import jobs
 from ledgerline.plans.batch import run_batch
 from ledgerline.schemas import LEDGER_SCHEMA
 from ledgerline.sources.raw import scan_raw_csv
 from ledgerline.sources.sinks import read_clean_csv, read_csv_text, write_csv
+from ledgerline.sources.snapshot import load_snapshot
 
 
 def test_dense_ids_follow_total_order_across_partitions(spark):
@@ -69,6 +70,21 @@ def test_reload_snapshot_adds_180_days(spark, small_dir):
             assert r.days_outstanding == stored[r.invoice_number] + 180
 
 
+def test_stored_ledger_and_receivables_reload_as_they_were(spark, small_dir, tmp_path):
+    gl, ar = jobs.cleaned_ledger(spark, small_dir), jobs.cleaned_receivables(spark, small_dir)
+    # a made-up posting: its code has a leading zero, and a space that a hand edit of the file left
+    posting = (dt.date(2024, 1, 5), "T1", "0150 ", "Vans", None, Decimal("5.00"), Decimal("0.00"), Decimal("-5.00"), "Delivery", None)
+    stored = gl.unionByName(spark.createDataFrame([posting], LEDGER_SCHEMA))
+    for df, name in ((stored, "gl"), (ar, "ar")):
+        write_csv(df.toDF(*[c.upper() for c in df.columns]), str(tmp_path / name))
+    later = jobs.DEFAULT_AS_OF + dt.timedelta(days=30)
+    ledger, receivables = load_snapshot(spark, str(tmp_path / "gl"), str(tmp_path / "ar"), later)
+    assert ledger.dtypes == gl.dtypes and receivables.dtypes == ar.dtypes
+    assert multiset(rows(ledger)) == multiset([*rows(gl), (*posting[:2], "0150", *posting[3:])])
+    aged = ar.withColumn("days_outstanding", F.col("days_outstanding") + 30)
+    assert multiset(rows(receivables)) == multiset(rows(aged))
+
+
 def test_batch_run_twice_gives_identical_outputs(spark, small_dir, tmp_path):
     out = str(tmp_path / "batch")
     gl, ar = os.path.join(small_dir, "gl_raw.parquet"), os.path.join(small_dir, "ar_raw.parquet")
