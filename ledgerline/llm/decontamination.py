@@ -10,9 +10,11 @@ so positions that agree are gathered over neighbouring alignments.  A document i
 contaminated by an item if these positions make up enough of the item's words, or
 if they hold a long excerpt of it, however small a part of the item that is.
 
-All steps are DataFrame expressions.  The benchmark's seeds are broadcast after
-a check of their number, so the corpus is read once and only hits are shuffled;
-a larger benchmark is joined by shuffling.
+All steps are DataFrame expressions.  A bitmap of fixed size, made from the first
+and last words of the benchmark's windows, rules out most windows of the corpus
+where they are read.  The benchmark's seeds are broadcast after a check of their
+number, so only hits are shuffled; a larger benchmark is joined by shuffling the
+windows that are left.
 
 Words are compared in lower case and without punctuation.
 An item shorter than the window is matched only word for word.
@@ -34,6 +36,8 @@ MASKS = ("1101100101", "1011001101", "1110010011")
 SPAN = len(MASKS[0])
 #: seeds of a benchmark that are broadcast at most; each takes about 150 bytes
 MAX_BROADCAST_SEEDS = 500_000
+#: rows of 64 bits in the bitmap of window ends, a power of 2; it is broadcast, about 40 MB if every row is in use
+BITMAP_ROWS = 1 << 20
 #: words of the shortest item that is matched
 MIN_ITEM_WORDS = 6
 #: words in a row that may differ inside an excerpt; no mask ignores more
@@ -69,6 +73,14 @@ def _ends() -> Column:
     return F.xxhash64(_AT[0], _AT[-1])
 
 
+def _likely(windows: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Windows whose ends may be those of a benchmark window: all that are, and few others."""
+    row, bit = (F.col("__ends").bitwiseAND(BITMAP_ROWS - 1)).alias("__row"), F.expr("cast(shiftrightunsigned(__ends, 58) as int)")
+    bitmap = seeds.select(row, bit.alias("__bit")).groupBy("__row").agg(F.expr("bit_or(shiftleft(1L, __bit))").alias("__bits"))
+    found = windows.withColumn("__ends", _ends()).withColumn("__row", row).join(F.broadcast(bitmap), "__row")
+    return found.where(F.getbit("__bits", bit) == 1).drop("__ends", "__row", "__bits")
+
+
 def _short_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_id_col: str, item_text_col: str) -> DataFrame | None:
     """Places of items shorter than the window that documents hold word for word; None if there are no such items."""
     begin = lambda words: F.xxhash64(*words[:MIN_ITEM_WORDS])
@@ -129,11 +141,8 @@ def contaminated(
             F.array(*_AT).alias("__item_window"), F.explode(_seeds()).alias("__seed"), _ends().alias("__ends"),
         )
     )
-    windows = _windows(docs, id_col, text_col)
+    windows = _likely(_windows(docs, id_col, text_col), seeds)
     if seeds.count() <= MAX_BROADCAST_SEEDS:
-        # most windows are ruled out by their ends, before the three seeds are made
-        ends = seeds.select("__ends").distinct()
-        windows = windows.withColumn("__ends", _ends()).join(F.broadcast(ends), "__ends", "left_semi").drop("__ends")
         seeds = F.broadcast(seeds)
     windows = windows.select("*", F.explode(_seeds()).alias("__seed"))
     same = [

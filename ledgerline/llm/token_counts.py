@@ -10,8 +10,8 @@ covers costs the lowest score less 10 and counts as its UTF-8 bytes.
 The counts are those of a tokenizer that splits at each space, so pieces never
 cross one, and pieces made of several spaces never match: in a run of spaces,
 each further space is a token.  A text's count is the sum over its
-space-separated words, and each task remembers the counts of words it has seen,
-up to a fixed number.
+space-separated words, and each task remembers the counts of short words it has
+seen, up to a fixed number.
 
 Defined results: null and empty texts have 0 tokens; an empty table gives an
 empty result; an input column named like the result column is replaced.
@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
-REMEMBERED = 1_000_000
+#: words whose counts a task remembers, and the characters of the longest
+REMEMBERED, REMEMBERED_LENGTH = 1_000_000, 40
 
 
 def read_vocabulary(content: bytes) -> list[tuple[str, float]]:
@@ -80,9 +81,11 @@ class PieceCounter:
         for word in words if words[0] else words[1:]:
             n = seen.get(word)
             if n is None:
-                if len(seen) >= REMEMBERED:
-                    seen.clear()
-                n = seen[word] = self._count_word(SPACE + word)
+                n = self._count_word(SPACE + word)
+                if len(word) <= REMEMBERED_LENGTH:
+                    if len(seen) >= REMEMBERED:
+                        seen.clear()
+                    seen[word] = n
             total += n
         return total
 

@@ -16,8 +16,8 @@ bounded sample of labelled documents reach the driver.  Scoring reads each whole
 text once, in place.
 
 Defined results: null and empty texts have no signal and score low; repeated
-rows score alike; without any label the learned lexicon is empty and the toxic
-share is estimated from votes; an empty table gives an empty result.
+rows score alike; without any label the learned lexicon is empty, the toxic
+share is estimated from votes, and the sample has the texts of least hash; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -235,7 +235,7 @@ def train(
         belief = ((by_votes["sum"] + share) / (by_votes["size"] + 1)).to_numpy()
     model = LabelModel().fit(table, combinations["n"].to_numpy(dtype=float), share, belief)
     if rows.empty:
-        rows = text.select("text", F.lit(0).alias("toxic")).limit(sample).mapInPandas(
+        rows = text.select("text", F.lit(0).alias("toxic")).orderBy(F.xxhash64("text"), "text").limit(sample).mapInPandas(
             examples, "votes string, at array<int>, toxic int"
         ).toPandas()
     posterior = dict(zip(combinations["votes"], model.posterior(table)))
